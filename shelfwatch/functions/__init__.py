@@ -31,7 +31,7 @@ from shelfwatch.functions.text import (
     normalize_currency,
     parse_price,
 )
-from shelfwatch.functions.urls import normalize_url, resolve_url
+from shelfwatch.functions.urls import remove_dot_segments, with_normalized_url, with_resolved_url
 
 __all__ = [
     "absolute_difference",
@@ -54,11 +54,12 @@ __all__ = [
     "json_object",
     "normalize_availability",
     "normalize_currency",
-    "normalize_url",
     "parse_price",
     "payload_image_url",
     "percentage_difference",
-    "resolve_url",
+    "remove_dot_segments",
     "safe_ratio",
     "utc_date",
+    "with_normalized_url",
+    "with_resolved_url",
 ]

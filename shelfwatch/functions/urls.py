@@ -1,13 +1,16 @@
-"""URL resolution (RFC 3986, section 5) and normalization as Spark expressions.
+"""URL resolution (RFC 3986, section 5) and normalization as staged projections.
 
-Spark has no URL resolver and ``parse_url`` rejects ordinary dirty links, so the
+Spark has no URL resolver and ``parse_url`` rejects ordinary dirty links, so a
 reference is split with the regular expression of RFC 3986 appendix B, merged
 with its base, and dot segments are removed with a fold over the path segments.
+Each step is its own projection that refers to the previous step's columns by
+name; written as one nested expression the tree would grow with every reuse of
+a part.  All steps are built-in expressions and stay in whole-stage codegen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import clean_text
@@ -16,19 +19,7 @@ _SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 _AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
 _PATH = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?(?://[^/?#]*)?([^?#]*)"
 _QUERY = r"^[^?#]*\?([^#]*)"
-
-
-def _parts(url: Column) -> dict[str, Column]:
-    has_scheme = url.rlike(_SCHEME)
-    has_authority = url.rlike(_AUTHORITY)
-    return {
-        "has_scheme": has_scheme,
-        "scheme": F.regexp_extract(url, _SCHEME, 1),
-        "has_authority": has_authority,
-        "authority": F.regexp_extract(url, _AUTHORITY, 1),
-        "path": F.regexp_extract(url, _PATH, 1),
-        "query": F.regexp_extract(url, _QUERY, 1),
-    }
+_FRAGMENT = r"^[^#]*#(.*)$"
 
 
 def remove_dot_segments(path: Column) -> Column:
@@ -47,60 +38,109 @@ def remove_dot_segments(path: Column) -> Column:
     return F.when(path.startswith("/") & ~joined.startswith("/"), F.concat(F.lit("/"), joined)).otherwise(joined)
 
 
-def _assemble(scheme: Column, has_authority: Column, authority: Column, path: Column, query: Column) -> Column:
-    path = F.when(has_authority & (authority != "") & (path != "") & ~path.startswith("/"), F.concat(F.lit("/"), path)).otherwise(path)
+def _parts(url: str, tag: str) -> dict[str, Column]:
+    u = F.col(url)
+    return {
+        f"{tag}_has_scheme": u.rlike(_SCHEME),
+        f"{tag}_scheme": F.regexp_extract(u, _SCHEME, 1),
+        f"{tag}_has_auth": u.rlike(_AUTHORITY),
+        f"{tag}_auth": F.regexp_extract(u, _AUTHORITY, 1),
+        f"{tag}_path": F.regexp_extract(u, _PATH, 1),
+        f"{tag}_query": F.regexp_extract(u, _QUERY, 1),
+        f"{tag}_has_frag": u.contains("#"),
+        f"{tag}_frag": F.regexp_extract(u, _FRAGMENT, 1),
+    }
+
+
+def _resolved_parts(df: DataFrame, ref: Column, base: Column | None, tag: str) -> tuple[DataFrame, list[str]]:
+    """Add the target URL's parts as ``{tag}_t_*`` columns; return the frame and temporary names."""
+    r, b = f"{tag}_r", f"{tag}_b"
+    df = df.withColumns({r: ref, b: base if base is not None else F.lit(None).cast("string")})
+    parts = {**_parts(r, r), **_parts(b, b)}
+    df = df.withColumns(parts)
+    c = F.col
+    no_base = c(b).isNull() | (c(b) == "")
+    absolute = c(f"{r}_has_scheme") | c(f"{r}_has_auth")
+    keeps_base_path = ~absolute & (c(f"{r}_path") == "")
+    merged = F.when(c(f"{b}_has_auth") & (c(f"{b}_path") == ""), F.concat(F.lit("/"), c(f"{r}_path"))).otherwise(
+        F.concat(F.regexp_replace(c(f"{b}_path"), "[^/]*$", ""), c(f"{r}_path"))
+    )
+    raw_path = (
+        F.when(no_base, c(f"{r}_path"))
+        .when(absolute, c(f"{r}_path"))
+        .when(keeps_base_path, c(f"{b}_path"))
+        .when(c(f"{r}_path").startswith("/"), c(f"{r}_path"))
+        .otherwise(merged)
+    )
+    t = f"{tag}_t"
+    df = df.withColumns(
+        {
+            f"{t}_raw_path": raw_path,
+            f"{t}_clean_dots": ~no_base & ~keeps_base_path,
+            f"{t}_scheme": F.when(no_base | c(f"{r}_has_scheme"), c(f"{r}_scheme")).otherwise(c(f"{b}_scheme")),
+            f"{t}_has_auth": F.when(no_base | absolute, c(f"{r}_has_auth")).otherwise(c(f"{b}_has_auth")),
+            f"{t}_auth": F.when(no_base | absolute, c(f"{r}_auth")).otherwise(c(f"{b}_auth")),
+            f"{t}_query": F.when(~no_base & keeps_base_path & (c(f"{r}_query") == ""), c(f"{b}_query")).otherwise(
+                c(f"{r}_query")
+            ),
+            f"{t}_has_frag": c(f"{r}_has_frag"),
+            f"{t}_frag": c(f"{r}_frag"),
+        }
+    )
+    df = df.withColumn(
+        f"{t}_path",
+        F.when(c(f"{t}_clean_dots"), remove_dot_segments(c(f"{t}_raw_path"))).otherwise(c(f"{t}_raw_path")),
+    )
+    temporary = [r, b, *parts, f"{t}_raw_path", f"{t}_clean_dots"]
+    return df, temporary
+
+
+def _assemble(scheme: Column, has_auth: Column, auth: Column, path: Column, query: Column) -> Column:
+    path = F.when(has_auth & (auth != "") & (path != "") & ~path.startswith("/"), F.concat(F.lit("/"), path)).otherwise(path)
     return F.concat(
         F.when(scheme != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit("")),
-        F.when(has_authority, F.concat(F.lit("//"), authority)).otherwise(F.lit("")),
+        F.when(has_auth, F.concat(F.lit("//"), auth)).otherwise(F.lit("")),
         path,
         F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")),
     )
 
 
-def resolve_url(ref: Column | str, base: Column | str | None) -> Column:
-    """Resolve ``ref`` against ``base`` by RFC 3986; the fragment is kept.
+def with_resolved_url(df: DataFrame, out: str, ref: Column | str, base: Column | str | None) -> DataFrame:
+    """Add ``out``: ``ref`` resolved against ``base`` by RFC 3986, otherwise unchanged (fragment kept).
 
     A null or empty base leaves the reference as it is.
     """
     ref = F.col(ref) if isinstance(ref, str) else ref
-    if base is None:
-        return ref
     base = F.col(base) if isinstance(base, str) else base
-    r, b = _parts(ref), _parts(base)
-    fragment = F.regexp_extract(ref, r"#(.*)$", 1)
-    has_fragment = ref.contains("#")
-    merged = F.when(b["has_authority"] & (b["path"] == ""), F.concat(F.lit("/"), r["path"])).otherwise(
-        F.concat(F.regexp_replace(b["path"], "[^/]*$", ""), r["path"])
-    )
-    target_path = (
-        F.when(r["has_scheme"] | r["has_authority"], remove_dot_segments(r["path"]))
-        .when(r["path"] == "", b["path"])
-        .when(r["path"].startswith("/"), remove_dot_segments(r["path"]))
-        .otherwise(remove_dot_segments(merged))
-    )
-    target_query = F.when(
-        ~r["has_scheme"] & ~r["has_authority"] & (r["path"] == "") & (r["query"] == ""), b["query"]
-    ).otherwise(r["query"])
-    target_scheme = F.when(r["has_scheme"], r["scheme"]).otherwise(b["scheme"])
-    target_has_auth = r["has_scheme"] & r["has_authority"] | ~r["has_scheme"] & (r["has_authority"] | b["has_authority"])
-    target_auth = F.when(r["has_scheme"] | r["has_authority"], r["authority"]).otherwise(b["authority"])
+    tag = f"_{out}"
+    df, temporary = _resolved_parts(df, ref, base, tag)
+    t = f"{tag}_t"
+    c = F.col
     resolved = F.concat(
-        _assemble(target_scheme, target_has_auth, target_auth, target_path, target_query),
-        F.when(has_fragment, F.concat(F.lit("#"), fragment)).otherwise(F.lit("")),
+        _assemble(c(f"{t}_scheme"), c(f"{t}_has_auth"), c(f"{t}_auth"), c(f"{t}_path"), c(f"{t}_query")),
+        F.when(c(f"{t}_has_frag"), F.concat(F.lit("#"), c(f"{t}_frag"))).otherwise(F.lit("")),
     )
-    return F.when(base.isNull() | (base == ""), ref).otherwise(resolved)
+    df = df.withColumn(out, F.when(c(f"{tag}_r").isNotNull(), resolved))
+    return df.drop(*temporary, *[f"{t}_{p}" for p in ("scheme", "has_auth", "auth", "query", "has_frag", "frag", "path")])
 
 
-def normalize_url(value: Column | str, base: Column | str | None = None) -> Column:
-    """Clean, resolve against ``base``, lower-case scheme and authority, collapse slash runs
-    in the path, keep the query and drop the fragment.  Null text gives null; with a null
-    base a relative URL stays relative.
+def with_normalized_url(df: DataFrame, out: str, value: Column | str, base: Column | str | None = None) -> DataFrame:
+    """Add ``out``: the cleaned URL resolved against ``base``, scheme and authority lower-cased,
+    slash runs in the path collapsed, query kept, fragment dropped.  Null text gives null;
+    with a null base a relative URL stays relative.
     """
-    text = clean_text(value)
-    resolved = resolve_url(text, clean_text(base) if base is not None else None)
-    p = _parts(resolved)
-    path = F.regexp_replace(p["path"], "/{2,}", "/")
-    return F.when(
-        text.isNotNull(),
-        _assemble(F.lower(p["scheme"]), p["has_authority"], F.lower(p["authority"]), path, p["query"]),
+    value = F.col(value) if isinstance(value, str) else value
+    base = F.col(base) if isinstance(base, str) else base
+    tag = f"_{out}"
+    df, temporary = _resolved_parts(df, clean_text(value), clean_text(base) if base is not None else None, tag)
+    t = f"{tag}_t"
+    c = F.col
+    normalized = _assemble(
+        F.lower(c(f"{t}_scheme")),
+        c(f"{t}_has_auth"),
+        F.lower(c(f"{t}_auth")),
+        F.regexp_replace(c(f"{t}_path"), "/{2,}", "/"),
+        c(f"{t}_query"),
     )
+    df = df.withColumn(out, F.when(c(f"{tag}_r").isNotNull(), normalized))
+    return df.drop(*temporary, *[f"{t}_{p}" for p in ("scheme", "has_auth", "auth", "query", "has_frag", "frag", "path")])

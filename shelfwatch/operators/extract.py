@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.text import archive_file_name, category_from_url, id_from_href
-from shelfwatch.functions.urls import resolve_url
+from shelfwatch.functions.urls import with_resolved_url
 from shelfwatch.operators.html import parse_pages
 from shelfwatch.session import checkpoint_dir
 
@@ -73,10 +73,11 @@ def first_capture_per_url(pages: DataFrame) -> DataFrame:
 
 def extract_next_links(parsed: DataFrame) -> DataFrame:
     """The next-page link of each listing page, resolved against its page URL (RFC 3986 only)."""
-    return (
-        _listings(parsed)
-        .where(F.col("next_href").isNotNull())
-        .select("page_id", "source_name", "scrape_run_id", resolve_url("next_href", "page_url").alias("next_url"))
+    linked = _listings(parsed).where(F.col("next_href").isNotNull()).select(
+        "page_id", "source_name", "scrape_run_id", "next_href", "page_url"
+    )
+    return with_resolved_url(linked, "next_url", "next_href", "page_url").select(
+        "page_id", "source_name", "scrape_run_id", "next_url"
     )
 
 
@@ -96,8 +97,11 @@ def follow_pagination(parsed: DataFrame, max_steps: int = 1 << 20) -> DataFrame:
     ).select("source_name", "scrape_run_id", "page_id", "requested_url", "page_url", "next_href", "base_url")
     nodes = nodes.checkpoint(eager=True)
     by_url = nodes.select("scrape_run_id", F.col("requested_url").alias("_target_url"), F.col("page_id").alias("_next_id"))
+    targets = with_resolved_url(
+        nodes.select("scrape_run_id", "page_id", "next_href", "page_url"), "_target_url", "next_href", "page_url"
+    )
     hop = (
-        nodes.select("scrape_run_id", "page_id", resolve_url("next_href", "page_url").alias("_target_url"))
+        targets.select("scrape_run_id", "page_id", "_target_url")
         .join(by_url, ["scrape_run_id", "_target_url"], "left")
         .select("scrape_run_id", "page_id", F.col("_next_id").alias("jump"))
     )
@@ -259,7 +263,7 @@ def linked_details(cards: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("page_id").alias("detail_page_id"),
         F.col("status_code").alias("detail_status"),
     )
-    linked = cards.withColumn("_link", resolve_url("product_url", "product_url_base"))
+    linked = with_resolved_url(cards, "_link", "product_url", "product_url_base")
     return linked.join(details, ["scrape_run_id", "_link"], "left")
 
 

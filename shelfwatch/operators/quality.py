@@ -19,7 +19,7 @@ from shelfwatch.functions.text import (
     normalize_currency,
     parse_price,
 )
-from shelfwatch.functions.urls import normalize_url
+from shelfwatch.functions.urls import with_normalized_url
 from shelfwatch.operators.ranking import rank_within, top_n
 from shelfwatch.schemas import RAW_TEXT_FIELDS
 
@@ -58,11 +58,10 @@ def clean_card_text(cards: DataFrame) -> DataFrame:
 
 
 def normalize_card_urls(cards: DataFrame) -> DataFrame:
-    return cards.select(
-        "card_id",
-        normalize_url("product_url", "product_url_base").alias("product_url"),
-        normalize_url("image_url", "image_url_base").alias("image_url"),
-    )
+    urls = cards.select("card_id", "product_url", "product_url_base", "image_url", "image_url_base")
+    urls = with_normalized_url(urls, "product_url", "product_url", "product_url_base")
+    urls = with_normalized_url(urls, "image_url", "image_url", "image_url_base")
+    return urls.select("card_id", "product_url", "image_url")
 
 
 def normalize_card_prices(cards: DataFrame) -> DataFrame:
@@ -87,14 +86,16 @@ def normalize_records(cards: DataFrame, keep: list[str] | None = None) -> DataFr
     Prices keep every parsed digit (decimal(38,6)) so signs are tested before rounding.
     """
     keep = keep if keep is not None else ["card_id", "source_name", "scrape_run_id"]
-    staged = cards.select(
+    urls = with_normalized_url(cards, "_product_url", "product_url", "product_url_base")
+    urls = with_normalized_url(urls, "_image_url", "image_url", "image_url_base")
+    staged = urls.select(
         *keep,
         clean_text("external_id").alias("_clean_id"),
         clean_text("product_name").alias("product_name"),
         clean_text("brand").alias("brand"),
         clean_text("category").alias("category"),
-        normalize_url("product_url", "product_url_base").alias("product_url"),
-        normalize_url("image_url", "image_url_base").alias("image_url"),
+        F.col("_product_url").alias("product_url"),
+        F.col("_image_url").alias("image_url"),
         normalize_currency("currency", "listed_price").alias("currency"),
         parse_price("listed_price").alias("listed_price"),
         parse_price("sale_price").alias("sale_price"),
