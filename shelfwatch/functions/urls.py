@@ -38,61 +38,82 @@ def remove_dot_segments(path: Column) -> Column:
     return F.when(path.startswith("/") & ~joined.startswith("/"), F.concat(F.lit("/"), joined)).otherwise(joined)
 
 
-def _parts(url: str, tag: str) -> dict[str, Column]:
-    u = F.col(url)
+def _parts(u: Column) -> dict[str, Column]:
     return {
-        f"{tag}_has_scheme": u.rlike(_SCHEME),
-        f"{tag}_scheme": F.regexp_extract(u, _SCHEME, 1),
-        f"{tag}_has_auth": u.rlike(_AUTHORITY),
-        f"{tag}_auth": F.regexp_extract(u, _AUTHORITY, 1),
-        f"{tag}_path": F.regexp_extract(u, _PATH, 1),
-        f"{tag}_query": F.regexp_extract(u, _QUERY, 1),
-        f"{tag}_has_frag": u.contains("#"),
-        f"{tag}_frag": F.regexp_extract(u, _FRAGMENT, 1),
+        "has_scheme": u.rlike(_SCHEME),
+        "scheme": F.regexp_extract(u, _SCHEME, 1),
+        "has_auth": u.rlike(_AUTHORITY),
+        "auth": F.regexp_extract(u, _AUTHORITY, 1),
+        "path": F.regexp_extract(u, _PATH, 1),
+        "query": F.regexp_extract(u, _QUERY, 1),
+        "has_frag": u.contains("#"),
+        "frag": F.regexp_extract(u, _FRAGMENT, 1),
     }
 
 
-def _resolved_parts(df: DataFrame, ref: Column, base: Column | None, tag: str) -> tuple[DataFrame, list[str]]:
-    """Add the target URL's parts as ``{tag}_t_*`` columns; return the frame and temporary names."""
-    r, b = f"{tag}_r", f"{tag}_b"
-    df = df.withColumns({r: ref, b: base if base is not None else F.lit(None).cast("string")})
-    parts = {**_parts(r, r), **_parts(b, b)}
-    df = df.withColumns(parts)
-    c = F.col
-    no_base = c(b).isNull() | (c(b) == "")
-    absolute = c(f"{r}_has_scheme") | c(f"{r}_has_auth")
-    keeps_base_path = ~absolute & (c(f"{r}_path") == "")
-    merged = F.when(c(f"{b}_has_auth") & (c(f"{b}_path") == ""), F.concat(F.lit("/"), c(f"{r}_path"))).otherwise(
-        F.concat(F.regexp_replace(c(f"{b}_path"), "[^/]*$", ""), c(f"{r}_path"))
+def _struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _resolved_parts(df: DataFrame, ref: Column, base: Column | None, tag: str) -> DataFrame:
+    """Add ``tag``: a struct with the reference (``ref``) and the target URL's parts.
+
+    Every stage replaces the one struct column, so the plan gains one column per
+    stage however many parts there are.
+    """
+    base = base if base is not None else F.lit(None).cast("string")
+    df = df.withColumn(tag, F.struct(ref.alias("ref"), base.alias("base")))
+    s = F.col(tag)
+    r_parts = {f"r_{k}": v for k, v in _parts(s["ref"]).items()}
+    b_parts = {f"b_{k}": v for k, v in _parts(s["base"]).items()}
+    df = df.withColumn(tag, _struct({"ref": s["ref"], "base": s["base"], **r_parts, **b_parts}))
+    s = F.col(tag)
+    no_base = s["base"].isNull() | (s["base"] == "")
+    absolute = s["r_has_scheme"] | s["r_has_auth"]
+    keeps_base_path = ~absolute & (s["r_path"] == "")
+    merged = F.when(s["b_has_auth"] & (s["b_path"] == ""), F.concat(F.lit("/"), s["r_path"])).otherwise(
+        F.concat(F.regexp_replace(s["b_path"], "[^/]*$", ""), s["r_path"])
     )
     raw_path = (
-        F.when(no_base, c(f"{r}_path"))
-        .when(absolute, c(f"{r}_path"))
-        .when(keeps_base_path, c(f"{b}_path"))
-        .when(c(f"{r}_path").startswith("/"), c(f"{r}_path"))
+        F.when(no_base, s["r_path"])
+        .when(absolute, s["r_path"])
+        .when(keeps_base_path, s["b_path"])
+        .when(s["r_path"].startswith("/"), s["r_path"])
         .otherwise(merged)
     )
-    t = f"{tag}_t"
-    df = df.withColumns(
-        {
-            f"{t}_raw_path": raw_path,
-            f"{t}_clean_dots": ~no_base & ~keeps_base_path,
-            f"{t}_scheme": F.when(no_base | c(f"{r}_has_scheme"), c(f"{r}_scheme")).otherwise(c(f"{b}_scheme")),
-            f"{t}_has_auth": F.when(no_base | absolute, c(f"{r}_has_auth")).otherwise(c(f"{b}_has_auth")),
-            f"{t}_auth": F.when(no_base | absolute, c(f"{r}_auth")).otherwise(c(f"{b}_auth")),
-            f"{t}_query": F.when(~no_base & keeps_base_path & (c(f"{r}_query") == ""), c(f"{b}_query")).otherwise(
-                c(f"{r}_query")
-            ),
-            f"{t}_has_frag": c(f"{r}_has_frag"),
-            f"{t}_frag": c(f"{r}_frag"),
-        }
-    )
     df = df.withColumn(
-        f"{t}_path",
-        F.when(c(f"{t}_clean_dots"), remove_dot_segments(c(f"{t}_raw_path"))).otherwise(c(f"{t}_raw_path")),
+        tag,
+        _struct(
+            {
+                "ref": s["ref"],
+                "raw_path": raw_path,
+                "clean_dots": ~no_base & ~keeps_base_path,
+                "scheme": F.when(no_base | s["r_has_scheme"], s["r_scheme"]).otherwise(s["b_scheme"]),
+                "has_auth": F.when(no_base | absolute, s["r_has_auth"]).otherwise(s["b_has_auth"]),
+                "auth": F.when(no_base | absolute, s["r_auth"]).otherwise(s["b_auth"]),
+                "query": F.when(~no_base & keeps_base_path & (s["r_query"] == ""), s["b_query"]).otherwise(s["r_query"]),
+                "has_frag": s["r_has_frag"],
+                "frag": s["r_frag"],
+            }
+        ),
+    )
+    s = F.col(tag)
+    path = F.when(s["clean_dots"], remove_dot_segments(s["raw_path"])).otherwise(s["raw_path"])
+    return df.withColumn(
+        tag,
+        _struct(
+            {
+                "ref": s["ref"],
+                "scheme": s["scheme"],
+                "has_auth": s["has_auth"],
+                "auth": s["auth"],
+                "path": path,
+                "query": s["query"],
+                "has_frag": s["has_frag"],
+                "frag": s["frag"],
+            }
+        ),
     )
-    temporary = [r, b, *parts, f"{t}_raw_path", f"{t}_clean_dots"]
-    return df, temporary
 
 
 def _assemble(scheme: Column, has_auth: Column, auth: Column, path: Column, query: Column) -> Column:
@@ -112,16 +133,14 @@ def with_resolved_url(df: DataFrame, out: str, ref: Column | str, base: Column |
     """
     ref = F.col(ref) if isinstance(ref, str) else ref
     base = F.col(base) if isinstance(base, str) else base
-    tag = f"_{out}"
-    df, temporary = _resolved_parts(df, ref, base, tag)
-    t = f"{tag}_t"
-    c = F.col
+    tag = f"_{out}_url"
+    df = _resolved_parts(df, ref, base, tag)
+    t = F.col(tag)
     resolved = F.concat(
-        _assemble(c(f"{t}_scheme"), c(f"{t}_has_auth"), c(f"{t}_auth"), c(f"{t}_path"), c(f"{t}_query")),
-        F.when(c(f"{t}_has_frag"), F.concat(F.lit("#"), c(f"{t}_frag"))).otherwise(F.lit("")),
+        _assemble(t["scheme"], t["has_auth"], t["auth"], t["path"], t["query"]),
+        F.when(t["has_frag"], F.concat(F.lit("#"), t["frag"])).otherwise(F.lit("")),
     )
-    df = df.withColumn(out, F.when(c(f"{tag}_r").isNotNull(), resolved))
-    return df.drop(*temporary, *[f"{t}_{p}" for p in ("scheme", "has_auth", "auth", "query", "has_frag", "frag", "path")])
+    return df.withColumn(out, F.when(t["ref"].isNotNull(), resolved)).drop(tag)
 
 
 def with_normalized_url(df: DataFrame, out: str, value: Column | str, base: Column | str | None = None) -> DataFrame:
@@ -131,16 +150,14 @@ def with_normalized_url(df: DataFrame, out: str, value: Column | str, base: Colu
     """
     value = F.col(value) if isinstance(value, str) else value
     base = F.col(base) if isinstance(base, str) else base
-    tag = f"_{out}"
-    df, temporary = _resolved_parts(df, clean_text(value), clean_text(base) if base is not None else None, tag)
-    t = f"{tag}_t"
-    c = F.col
+    tag = f"_{out}_url"
+    df = _resolved_parts(df, clean_text(value), clean_text(base) if base is not None else None, tag)
+    t = F.col(tag)
     normalized = _assemble(
-        F.lower(c(f"{t}_scheme")),
-        c(f"{t}_has_auth"),
-        F.lower(c(f"{t}_auth")),
-        F.regexp_replace(c(f"{t}_path"), "/{2,}", "/"),
-        c(f"{t}_query"),
+        F.lower(t["scheme"]),
+        t["has_auth"],
+        F.lower(t["auth"]),
+        F.regexp_replace(t["path"], "/{2,}", "/"),
+        t["query"],
     )
-    df = df.withColumn(out, F.when(c(f"{tag}_r").isNotNull(), normalized))
-    return df.drop(*temporary, *[f"{t}_{p}" for p in ("scheme", "has_auth", "auth", "query", "has_frag", "frag", "path")])
+    return df.withColumn(out, F.when(t["ref"].isNotNull(), normalized)).drop(tag)

@@ -148,6 +148,9 @@ def split_valid_rejected(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
         numbered.withColumn("raw", raw_record_json()),
         keep=["card_id", "source_name", "scrape_run_id", "page_index", "card_index", "row_number", "raw"],
     ).withColumn("errors", validation_rules())
+    # Judge every card once: both outputs read the checkpoint, so the normalization
+    # expressions are neither recomputed nor pushed into the two filters.
+    judged = judged.checkpoint(eager=True)
     valid = judged.where(F.size("errors") == 0).drop("errors", "raw")
     rejects = judged.where(F.size("errors") > 0).select("source_name", "scrape_run_id", "row_number", "errors", "raw")
     return valid, rejects
