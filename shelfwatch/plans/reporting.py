@@ -52,6 +52,13 @@ EXPORT_RUN_SUMMARY = StructType(schema_of(RUN_SUMMARY_PROCESSED, EXPORT_RUN_SUMM
 ALERT_CHANGES = StructType(schema_of(PRICE_CHANGES_PROCESSED, ALERT_CHANGE_COLUMNS).fields + [_RANK])
 ALERT_NEW_PRODUCTS = StructType(schema_of(LATEST_PRODUCTS_PROCESSED, ALERT_NEW_PRODUCTS_COLUMNS).fields + [_RANK])
 
+ALERT_ATTRIBUTES = {
+    "alert_top_changes": "top_changes",
+    "alert_price_drops": "price_drops",
+    "alert_major_increases": "major_increases",
+    "alert_new_products": "new_products",
+}
+
 PROCESSED_SCHEMAS = {
     "latest_products_processed": LATEST_PRODUCTS_RANKED,
     "price_changes_processed": PRICE_CHANGES_RANKED,
@@ -63,8 +70,7 @@ class Reports:
     """Every published dataset of every shop, each built on first use.
 
     The recent events, run summary and latest runs are small (bounded per shop)
-    and are checkpointed when first computed, because several reports fan out
-    of them.
+    and are checkpointed when first used, because several reports fan out of them.
     """
 
     def __init__(
@@ -107,15 +113,15 @@ class Reports:
     @cached_property
     def price_changes(self) -> DataFrame:
         recent = changes.recent_price_changes(self.events, self.limit)
-        return reports.price_changes_processed(recent).checkpoint(eager=False)
+        return reports.price_changes_processed(recent).checkpoint(eager=True)
 
     @cached_property
     def run_summary(self) -> DataFrame:
-        return ledger.run_summary_processed(self.runs, self.limit).checkpoint(eager=False)
+        return ledger.run_summary_processed(self.runs, self.limit).checkpoint(eager=True)
 
     @cached_property
     def latest_runs(self) -> DataFrame:
-        return ledger.latest_successful_run(self.runs, self.shops, self.limit).checkpoint(eager=False)
+        return ledger.latest_successful_run(self.runs, self.shops, self.limit).checkpoint(eager=True)
 
     @cached_property
     def top_changes(self) -> DataFrame:
@@ -272,7 +278,7 @@ def export_run_summary(spark: SparkSession, tables_dir: str, limit: int = 50, ou
 def _alert_job(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None, **options) -> DataFrame:
     out_dir = out_dir or fresh_dir(spark, name)
     built = build_reports(spark, tables_dir, **options)
-    rows = built.datasets()[name]
+    rows = getattr(built, ALERT_ATTRIBUTES[name])
     schema = ALERT_NEW_PRODUCTS if name == "alert_new_products" else ALERT_CHANGES
     _write_csv(rows, out_dir, schema, shop_names(built.shops))
     return rows

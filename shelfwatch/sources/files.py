@@ -50,6 +50,9 @@ CSV_READ_OPTIONS = {
 
 PARTITION_COLUMN = "source_name"
 
+# Rows per written file: one task writes each partition, split into files of this size.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def _text_schema(schema: StructType, *, all_text: bool) -> StructType:
     """The schema files are read with: text for values written as text."""
@@ -160,10 +163,14 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str]) -
     """Write Parquet partitioned by ``partition_by``, replacing only the partitions written.
 
     A retry of a run rewrites exactly that run's partitions, so it never duplicates rows.
+    Rows are first hashed on the partition columns, so each partition is written by
+    one task instead of one small file per task.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by)
         .parquet(path)
     )
