@@ -1,3 +1,21 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests."""
+"""Reference SQL (DuckDB dialect) stating what jobs return, one ``.sql`` file per job.
 
-ALL: dict[str, str] = {}
+Each file reads the stored tables as views named ``shops``, ``run_log``,
+``product_snapshots``, ``page_captures`` and ``scraped_cards`` and returns the
+rows the job of the same name returns with its default parameters.  The tests
+compare every job with its statement.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def statement(name: str) -> str:
+    """The reference SQL of one job."""
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+ALL: dict[str, str] = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
