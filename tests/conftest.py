@@ -125,3 +125,19 @@ def pages_df(spark, rows):
         for pid, src, run, ptype, req, url, status, content in rows
     ]
     return spark.createDataFrame(out, PAGE_CAPTURES)
+
+
+def write_tables(spark, folder, **frames):
+    """Store hand-made tables as Parquet under ``folder`` the way the jobs read them."""
+    for name, df in frames.items():
+        df.write.mode("error").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture()
+def tables_dir(tmp_path):
+    return str(tmp_path / "tables")
+
+
+def one_shop(spark, name="shop_a", scraper="site_a"):
+    return shops_df(spark, [(name, True, "https://shop.test/", scraper, "http")])
