@@ -78,9 +78,14 @@ def _cast_back(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _ordered(df: DataFrame, order: list[str] | None) -> DataFrame:
+    """Rows range-partitioned and sorted on (shop, order).
+
+    A shop's rows may span several tasks (a large catalog is never written by one
+    task); its files then hold consecutive ranges, in part-number order.
+    """
     if not order:
         return df
-    return df.repartition(PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *order)
+    return df.repartitionByRange(PARTITION_COLUMN, *order).sortWithinPartitions(PARTITION_COLUMN, *order)
 
 
 def write_csv_dataset(
