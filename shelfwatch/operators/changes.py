@@ -77,12 +77,18 @@ def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFram
     cur_price = effective_price("sale_price", "listed_price")
     joined = current.withColumn("current_price", cur_price).join(
         previous,
-        (current["previous_run_id"] == previous["previous_run_id"])
-        & (current["source_name"] == previous["p_source_name"])
+        (current["source_name"] == previous["p_source_name"])
+        & (current["previous_run_id"] == previous["previous_run_id"])
         & (current["external_id"] == previous["p_external_id"]),
         "inner",
     )
-    changed = joined.where((F.col("currency") == F.col("p_currency")) & (F.col("current_price") != F.col("previous_price")))
+    # One condition, not two conjuncts, so the currency test stays out of the join keys: the
+    # previous side is already hash-partitioned on (shop, run, product) by its de-duplication
+    # and meets the current side without a second shuffle.
+    same_currency_and_moved = F.when(
+        F.col("currency") == F.col("p_currency"), F.col("current_price") != F.col("previous_price")
+    ).otherwise(F.lit(False))
+    changed = joined.where(same_currency_and_moved)
     return changed.select(
         F.col("id").alias("current_snapshot_id"),
         "previous_snapshot_id",

@@ -26,8 +26,11 @@ def successful_snapshots(snapshots: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def latest_row_per(df: DataFrame, keys: list[str], columns: list[str], order: str = "id") -> DataFrame:
     """The whole row with the greatest ``order`` value per ``keys``, as a map-side-combined aggregate."""
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_row"))
-    return picked.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
+    rest = [c for c in columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row"))
+    # Keys come from the grouping columns, so the output keeps the aggregate's hash partitioning
+    # and a join on the same keys does not shuffle it again.
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def dedupe_run_snapshots(snapshots: DataFrame) -> DataFrame:
