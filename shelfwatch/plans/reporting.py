@@ -339,6 +339,35 @@ def alert_summary(
     return summary
 
 
+def load_alert_summary(spark: SparkSession, summary_dir: str, source: str | None = None) -> DataFrame:
+    """Read a summary written by ``write_alert_summary`` with its declared schema, for one shop or all.
+
+    A missing summary folder is an error, as is a named shop without a summary.
+    """
+    rows = files.read_json_dataset(spark, f"{summary_dir.rstrip('/')}/json", ALERT_SUMMARY)
+    if source is None:
+        return rows
+    chosen = rows.where(F.col("source_name") == F.lit(source))
+    if chosen.limit(1).count() == 0:
+        raise LookupError(f"no alert summary for shop: {source}")
+    return chosen
+
+
+def read_alert_summary(
+    spark: SparkSession, tables_dir: str, source: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Publish every shop's alert summary, then serve it from the files as the summary read does.
+
+    Returns the summary rows read back (one per shop, or the named shop's row).
+    """
+    shops = tables.shops(spark, tables_dir)
+    if source is not None and shops.where(F.col("name") == F.lit(source)).limit(1).count() == 0:
+        raise LookupError(f"unknown shop: {source}")
+    out_dir = out_dir or fresh_dir(spark, "alert_summary")
+    alert_summary(spark, tables_dir, out_dir=out_dir)
+    return load_alert_summary(spark, out_dir, source)
+
+
 def alert_summary_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shop's alert summary rendered as an eleven-line plain text digest."""
     built = build_reports(spark, tables_dir)

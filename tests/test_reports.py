@@ -9,6 +9,7 @@ import pytest
 
 from conftest import one_shop, run_log_df, shops_df, snapshots_df, write_tables
 from shelfwatch.plans import reporting
+from shelfwatch.schemas import ALERT_SUMMARY
 
 ALERT_RUNS = [(1, "shop_a", "succeeded", "2026-03-21T10:00:00", 2, 2), (2, "shop_a", "succeeded", "2026-03-21T11:00:00", 3, 3)]
 ALERT_SNAPSHOTS = [
@@ -132,3 +133,14 @@ def test_refresh_reports_counts(spark, tables_dir, tmp_path):
     write_tables(spark, tables_dir, shops=shops, run_log=run_log_df(spark, ALERT_RUNS), product_snapshots=snapshots_df(spark, ALERT_SNAPSHOTS))
     counts = reporting.refresh_reports(spark, tables_dir, out_dir=str(tmp_path / "reports")).collect()
     assert {r.source_name for r in counts} == {"shop_a"}
+
+
+def test_alert_summary_read_back_equals_written(spark, alert_tables, tmp_path):
+    out = str(tmp_path / "summary")
+    written = reporting.alert_summary(spark, alert_tables, out_dir=out).collect()
+    read = reporting.load_alert_summary(spark, out).select(*[f.name for f in ALERT_SUMMARY.fields]).collect()
+    assert sorted(read) == sorted(written)
+    (one,) = reporting.read_alert_summary(spark, alert_tables, "shop_a", out_dir=str(tmp_path / "again")).collect()
+    assert one.latest_successful_run_id == 2
+    with pytest.raises(LookupError):
+        reporting.read_alert_summary(spark, alert_tables, "no_such_shop")
