@@ -21,6 +21,9 @@ from shelfwatch.operators.ledger import SUCCEEDED, previous_successful_run
 from shelfwatch.operators.ranking import top_n
 from shelfwatch.operators.snapshots import latest_row_per, successful_snapshots
 
+# Most run ids pushed into a snapshot scan as a literal list.
+LITERAL_RUNS_MAX = 10_000
+
 EVENT_COLUMNS = [
     "current_snapshot_id",
     "previous_snapshot_id",
@@ -46,6 +49,21 @@ def run_pairs(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _only_runs_of(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Snapshots restricted to the runs of ``pairs`` and their previous runs.
+
+    When only a few runs are diffed (an ingest, a micro-batch), their ids go into the
+    scan as a literal list, so Parquet statistics and partition pruning skip the rest
+    of the history instead of reading it all.  More ids than ``LITERAL_RUNS_MAX`` are
+    left to the joins, which give the same rows.
+    """
+    ids = pairs.select(F.explode(F.array("scrape_run_id", "previous_run_id")).alias("run_id")).distinct()
+    wanted = ids.limit(LITERAL_RUNS_MAX + 1).collect()
+    if len(wanted) > LITERAL_RUNS_MAX:
+        return snapshots
+    return snapshots.where(F.col("scrape_run_id").isin([row.run_id for row in wanted]))
+
+
 def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Change events of every successful run (or of ``runs``, a frame of scrape_run_id) against
     its previous successful run.
@@ -57,6 +75,7 @@ def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFram
     pairs = run_pairs(ledger)
     if runs is not None:
         pairs = pairs.join(runs.select("scrape_run_id").distinct(), "scrape_run_id", "left_semi")
+        snapshots = _only_runs_of(snapshots, pairs)
     ok = successful_snapshots(snapshots, ledger).select(
         "id", "scrape_run_id", "source_name", "external_id", "product_name", "currency", "sale_price", "listed_price", "scraped_at"
     )
