@@ -13,9 +13,12 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def statement(name: str) -> str:
-    """The reference SQL of one job."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+ALL: dict[str, str] = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
 
+# The summary read serves the published summary, so it returns the summary's rows.
+ALL["read_alert_summary"] = ALL["alert_summary"]
 
-ALL: dict[str, str] = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+
+def statement(name: str) -> str:
+    """The reference SQL of one job."""
+    return ALL[name]
