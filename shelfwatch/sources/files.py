@@ -134,15 +134,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_header_files(spark: SparkSession, root: str, shops: list[str], text: str, suffix: str) -> None:
-    """Give each listed shop without output a file holding only ``text``."""
+    """Give each listed shop without output a file holding only ``text``.
+
+    The dataset folder is listed once, so the cost does not grow with a call per shop.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    root_path = jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    fs = root_path.getFileSystem(conf)
+    present = {status.getPath().getName() for status in fs.listStatus(root_path)} if fs.exists(root_path) else set()
     for shop in shops:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{PARTITION_COLUMN}={escape(shop)}")
-        fs = folder.getFileSystem(conf)
-        if fs.exists(folder):
+        name = f"{PARTITION_COLUMN}={escape(shop)}"
+        if name in present:
             continue
+        folder = jvm.org.apache.hadoop.fs.Path(root_path, name)
         stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, f"part-00000-header{suffix}"), True)
         stream.write(bytearray(text.encode("utf-8")))
         stream.close()
