@@ -170,3 +170,18 @@ def test_run_by_id_unknown_is_an_error(spark, tables_dir):
     assert history.run_by_id(spark, tables_dir, 12).first().status == "succeeded"
     with pytest.raises(LookupError):
         history.run_by_id(spark, tables_dir, 999)
+
+
+def test_diffing_some_runs_equals_the_backfill_rows_of_those_runs(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/odd"
+    snaps = spark.read.parquet(f"{folder}/product_snapshots.parquet")
+    state = ledger.run_ledger(spark.read.parquet(f"{folder}/run_log.parquet"))
+    some = state.where(F.col("status") == "succeeded").select(F.col("run_id").alias("scrape_run_id")).orderBy(F.col("scrape_run_id").desc()).limit(5)
+    chosen = {r.scrape_run_id for r in some.collect()}
+    backfill = sorted(tuple(r) for r in changes.detect_price_changes(snaps, state).collect() if r.scrape_run_id in chosen)
+    pruned = sorted(tuple(r) for r in changes.detect_price_changes(snaps, state, some).collect())
+    assert backfill and pruned == backfill
+    # Past the literal-list bound the joins alone restrict the rows, with the same result.
+    monkeypatch.setattr(changes, "LITERAL_RUNS_MAX", 1)
+    joined = sorted(tuple(r) for r in changes.detect_price_changes(snaps, state, some).collect())
+    assert joined == backfill
