@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import one_shop, run_log_df, shops_df, snapshots_df, write_tables
+from builders import one_shop, run_log_df, shops_df, snapshots_df, write_tables
 from shelfwatch.operators import changes, ledger, snapshots
 from shelfwatch.plans import history
 from shelfwatch.schemas import RUN_LOG

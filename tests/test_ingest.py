@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import cards_df, one_shop, pages_df, run_log_df, shops_df, snapshots_df, write_tables
+from builders import cards_df, one_shop, pages_df, run_log_df, shops_df, snapshots_df, write_tables
 from shelfwatch.operators import quality
 from shelfwatch.plans import ingest, pages
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import one_shop, run_log_df, shops_df, snapshots_df, write_tables
+from builders import one_shop, run_log_df, shops_df, snapshots_df, write_tables
 from shelfwatch.plans import reporting
 from shelfwatch.schemas import ALERT_SUMMARY
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import one_shop, run_log_df, snapshots_df, write_tables
+from builders import one_shop, run_log_df, snapshots_df, write_tables
 from shelfwatch.operators import changes, ledger
 from shelfwatch.streaming import incremental
 
