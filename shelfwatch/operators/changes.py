@@ -64,14 +64,9 @@ def _only_runs_of(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
     return snapshots.where(F.col("scrape_run_id").isin([row.run_id for row in wanted]))
 
 
-def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """Change events of every successful run (or of ``runs``, a frame of scrape_run_id) against
-    its previous successful run.
-
-    An event is emitted when the currencies are equal and the effective prices
-    (sale price if present, else listed) differ.  The event id is the current
-    snapshot id and changed_at is the current snapshot's scraped_at.
-    """
+def _paired_with_previous(snapshots: DataFrame, ledger: DataFrame, runs: DataFrame | None) -> DataFrame:
+    """Every snapshot of each successful run (or of ``runs``) beside the highest-id snapshot of the
+    same product in the shop's previous successful run; products absent there are dropped."""
     pairs = run_pairs(ledger)
     if runs is not None:
         pairs = pairs.join(runs.select("scrape_run_id").distinct(), "scrape_run_id", "left_semi")
@@ -101,6 +96,18 @@ def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFram
         & (current["external_id"] == previous["p_external_id"]),
         "inner",
     )
+    return joined.drop(previous["previous_run_id"]).drop("p_source_name", "p_external_id")
+
+
+def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Change events of every successful run (or of ``runs``, a frame of scrape_run_id) against
+    its previous successful run.
+
+    An event is emitted when the currencies are equal and the effective prices
+    (sale price if present, else listed) differ.  The event id is the current
+    snapshot id and changed_at is the current snapshot's scraped_at.
+    """
+    joined = _paired_with_previous(snapshots, ledger, runs)
     # One condition, not two conjuncts, so the currency test stays out of the join keys: the
     # previous side is already hash-partitioned on (shop, run, product) by its de-duplication
     # and meets the current side without a second shuffle.
@@ -111,7 +118,7 @@ def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFram
     return changed.select(
         F.col("id").alias("current_snapshot_id"),
         "previous_snapshot_id",
-        current["scrape_run_id"],
+        "scrape_run_id",
         "source_name",
         "external_id",
         "product_name",
@@ -124,6 +131,29 @@ def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFram
     )
 
 
+def currency_switches(snapshots: DataFrame, ledger: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Products whose currency differs from their previous successful run's snapshot.
+
+    These pairs never become change events (prices in two currencies are not
+    compared), so this lists them with both currencies and both effective prices.
+    """
+    joined = _paired_with_previous(snapshots, ledger, runs)
+    switched = joined.where(F.coalesce(F.col("currency") != F.col("p_currency"), F.lit(False)))
+    return switched.select(
+        F.col("id").alias("current_snapshot_id"),
+        "previous_snapshot_id",
+        "scrape_run_id",
+        "source_name",
+        "external_id",
+        "product_name",
+        F.col("p_currency").alias("previous_currency"),
+        "currency",
+        "previous_price",
+        "current_price",
+        F.col("scraped_at").alias("switched_at"),
+    )
+
+
 def recent_price_changes(events: DataFrame, limit: int | None = 50) -> DataFrame:
     """The ``limit`` most recent events of each shop (changed_at, then event id, descending)."""
     return top_n(events, ["source_name"], [F.col("changed_at").desc(), F.col("current_snapshot_id").desc()], limit)

@@ -71,6 +71,11 @@ def detect_price_changes(spark: SparkSession, tables_dir: str, out_dir: str | No
     return files.read_partitioned_table(spark, out_dir, CHANGE_EVENTS).select(*changes.EVENT_COLUMNS)
 
 
+def currency_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose currency changed since the shop's previous successful run (never change events)."""
+    return changes.currency_switches(tables.product_snapshots(spark, tables_dir), _ledger(spark, tables_dir))
+
+
 def recent_price_changes(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
     """The most recent change events of each shop."""
     return changes.recent_price_changes(price_change_events(spark, tables_dir), limit)

@@ -185,3 +185,25 @@ def test_diffing_some_runs_equals_the_backfill_rows_of_those_runs(spark, data_di
     monkeypatch.setattr(changes, "LITERAL_RUNS_MAX", 1)
     joined = sorted(tuple(r) for r in changes.detect_price_changes(snaps, state, some).collect())
     assert joined == backfill
+
+
+def test_currency_switch_is_listed_not_an_event(spark):
+    runs = ledger.run_ledger(run_log_df(spark, _two_runs()))
+    snaps = snapshots_df(
+        spark,
+        [
+            (1, 10, "shop_a", "SKU-1", "10.00", None, "USD", "2026-03-21T10:01:00"),
+            (2, 10, "shop_a", "SKU-2", "5.00", None, "USD", "2026-03-21T10:01:00"),
+            (3, 12, "shop_a", "SKU-1", "12.00", None, "EUR", "2026-03-21T11:01:00"),
+            (4, 12, "shop_a", "SKU-2", "5.00", None, "USD", "2026-03-21T11:01:00"),
+        ],
+    )
+    (row,) = changes.currency_switches(snaps, runs).collect()
+    assert (row.external_id, row.previous_currency, row.currency, row.previous_price, row.current_price) == (
+        "SKU-1",
+        "USD",
+        "EUR",
+        Decimal("10.00"),
+        Decimal("12.00"),
+    )
+    assert changes.detect_price_changes(snaps, runs).count() == 0
