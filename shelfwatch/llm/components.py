@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.workspace import Workspace
+
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     low, high = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
@@ -25,17 +27,17 @@ def _pull_smaller(links: DataFrame) -> DataFrame:
     return _distinct_links(moved.select(F.col("root").alias("a"), F.col("a").alias("b")).union(moved.select(F.col("root").alias("a"), "b")))
 
 
-def connect(links: DataFrame) -> DataFrame:
+def connect(links: DataFrame, work: Workspace) -> DataFrame:
     """Rows (node, component) for every node of ``links`` (a, b); component is the smallest node reachable.
 
     The two pulls alternate until they change nothing, when every component is a star.  The
     links of a hub stay separate rows in joins, so no node's neighbours need to fit in one
-    task.  Each round is checkpointed, and the number of rounds grows with the logarithm of
+    task.  Each round is written to ``work``, and the number of rounds grows with the logarithm of
     the longest chain.
     """
-    current = _distinct_links(links).checkpoint()
+    current = work.save(_distinct_links(links))
     while True:
-        moved = _pull_smaller(_pull_larger(current)).checkpoint()
+        moved = work.save(_pull_smaller(_pull_larger(current)))
         size, kept = moved.count(), moved.join(current, ["a", "b"], "left_semi").count()
         if size == kept == current.count():
             break

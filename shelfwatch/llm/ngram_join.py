@@ -8,8 +8,8 @@ they have together.  Comparing all pairs is avoided in four steps:
    Sets that link must share one of the first quarter of their shingles (at 75 percent).
    Each set is compared with one leader per such shingle, and the sets found similar form
    *groups*.
-3. The token-group matrix holds each group's union of shingles.  A set whose overlap with
-   the union is too small cannot link to any member, so the group stays closed.
+3. The token-group matrix holds each group's union of rare shingles.  A set whose overlap
+   with the union is too small cannot link to any member, so the group stays closed.
 4. Sets are compared exactly with the members of the groups that remain open.
 
 Members of one group are connected already and need no further comparison.  That keeps the
@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import connect
 from shelfwatch.llm.words import shingles
+from shelfwatch.llm.workspace import Workspace
 
 PERCENT = 75
 WORDS = 5
@@ -99,7 +100,7 @@ def _prefix(tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
 
 
 def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
-    """Distinct (token, set): the rarest shingles of every set."""
+    """(token, set): the rarest shingles of every document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +113,7 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT, w
             columns = [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(sets))]
             yield pa.RecordBatch.from_arrays(columns, ["token", "set"])
 
-    return docs.select("text").mapInArrow(run, "token bigint, set bigint").distinct()
+    return docs.select("text").mapInArrow(run, "token bigint, set bigint")
 
 
 def _token_lists(docs: DataFrame, words: int) -> DataFrame:
@@ -128,42 +129,67 @@ def _token_lists(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("set", "text").mapInArrow(run, "set bigint, tokens array<bigint>")
 
 
-def _similar(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+def _least_shared(percent: int, size: Column, other: Column) -> Column:
+    """How many of their rare shingles two linked sets of these sizes share at least."""
+    share = percent / 100
+    return F.greatest(F.lit(1.0), share / (1 + share) * (size + other) - share * F.greatest(size, other) - 1e-6)
+
+
+def _sizes_fit(percent: int) -> Column:
+    """Whether sets of size_a and size_b shingles can link at all."""
+    return 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, percent: int, words: int, work: Workspace) -> DataFrame:
     """The pairs (a, b) of sets whose shared shingles reach ``percent`` of their union."""
+    pairs = work.save(pairs.select("a", "b"))
+    used = pairs.select("a").union(pairs.select("b")).distinct()
+    lists = work.save(_token_lists(docs.join(firsts.join(used, F.col("set") == F.col("a"), "left_semi").select("doc_id", "set"), "doc_id"), words))
     left = lists.select(F.col("set").alias("a"), F.col("tokens").alias("_a"))
     right = lists.select(F.col("set").alias("b"), F.col("tokens").alias("_b"))
     shared, total = F.size(F.array_intersect("_a", "_b")), F.size("_a") + F.size("_b")
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (total - shared)).select("a", "b")
+    links = work.save(pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (total - shared)).select("a", "b"))
+    work.drop(lists)
+    return links
 
 
-def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """(set, group) for every row of ``sets``; a set without links is its own group."""
-    found = connect(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    return sets.join(found, "set", "left").withColumn("group", F.coalesce("group", "set"))
+def _stars(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and the leader of many of its rare shingles."""
+    found = shared.where("set <> leader").groupBy(F.col("set").alias("a"), F.col("leader").alias("b")).count()
+    sized = found.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+    enough = F.col("count") >= _least_shared(percent, F.col("size_a"), F.col("size_b"))
+    return sized.where(_sizes_fit(percent) & enough).select("a", "b")
 
 
-def _cross_group_pairs(shared: DataFrame, groups: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different groups that may link: members of the groups whose shingle union overlaps enough."""
+def _open_groups(shared: DataFrame, groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Pairs (a, b) of a set and a member of another group, for groups whose union of rare shingles overlaps enough.
+
+    ``groups`` has set, group and size.  Of two groups, the smaller one's sets are compared
+    with the larger one's union.
+    """
     placed = shared.join(groups, "set")
-    held = placed.select("token", "group").distinct()
-    several = held.groupBy("token").count().where("count > 1").select("token")
-    queries = placed.join(several, "token").withColumnRenamed("group", "own")
-    sizes = groups.groupBy("group").agg(F.count("*").alias("members")).checkpoint()
-    near = queries.join(held, "token").where(F.col("own") != F.col("group")).select("set", "own", "group").distinct()
-    near = near.join(sizes.select(F.col("group").alias("own"), F.col("members").alias("own_members")), "own").join(sizes, "group")
-    smaller = (F.col("own_members") < F.col("members")) | ((F.col("own_members") == F.col("members")) & (F.col("own") < F.col("group")))
-    near = near.where(smaller).select("set", "group").checkpoint()
-
-    open_groups = near.select("group").distinct()
-    matrix = groups.join(open_groups, "group", "left_semi").join(lists, "set").select("group", F.explode("tokens").alias("token")).distinct()
-    asked = near.join(lists, "set").select("set", "group", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    overlap = asked.join(matrix, ["group", "token"]).groupBy("set", "group", "size").count()
-    opened = overlap.where(100 * F.col("count") >= percent * F.col("size")).select(F.col("set").alias("a"), "group")
-    size = lists.select("set", F.size("tokens").alias("size"))
-    members = groups.join(open_groups, "group", "left_semi").join(size, "set").select("group", F.col("set").alias("b"), F.col("size").alias("size_b"))
-    pairs = opened.join(size.select(F.col("set").alias("a"), F.col("size").alias("size_a")), "a").join(members, "group")
-    fits = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    return pairs.where(fits).select("a", "b")
+    matrix = placed.select("token", "group").distinct()
+    several = matrix.groupBy("token").count().where("count > 1").select("token")
+    extent = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
+    own = extent.select(F.col("group").alias("own"), F.col("members").alias("own_members"))
+    queries = placed.join(several, "token").select("token", "set", "size", F.col("group").alias("own"))
+    overlap = queries.join(matrix, "token").where(F.col("own") != F.col("group")).groupBy("set", "size", "own", "group").count()
+
+    # The least number needed is smallest at one end of the sizes that a linked member can have.
+    low = F.greatest(F.col("low"), F.ceil(percent * F.col("size") / 100))
+    high = F.least(F.col("high"), F.floor(100 * F.col("size") / percent))
+    needed = F.least(_least_shared(percent, F.col("size"), low), _least_shared(percent, F.col("size"), high))
+    smaller = F.struct("own_members", "own") < F.struct(F.col("members").alias("own_members"), F.col("group").alias("own"))
+    near = overlap.join(extent, "group").join(own, "own").where(smaller & (low <= high) & (F.col("count") >= needed))
+    opened = work.save(near.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "group"))
+    pairs = opened.join(groups.select("group", F.col("set").alias("b"), F.col("size").alias("size_b")), "group")
+    return pairs.where(_sizes_fit(percent)).select("a", "b")
+
+
+def _group(sets: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """Add each set's group; a set without links is its own group."""
+    found = connect(links, work).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    return work.save(sets.join(found, "set", "left").withColumn("group", F.coalesce("group", "set")))
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
@@ -174,24 +200,23 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     rows stay and share their component.  Only ``doc_id`` and ``text`` are read; doc_id must
     not be null.
     """
+    work = Workspace(docs)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = shingle_sets(docs, words).checkpoint()
-    firsts = sets.where("n_shingles > 0").groupBy("set", "check").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    sets = work.save(shingle_sets(docs, words))
+    firsts = sets.where("n_shingles > 0").groupBy("set", "check").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    firsts = work.save(firsts)
 
     rare = rare_shingles(docs, shingle_counts(docs, words), percent, words)
-    leaders = rare.groupBy("token").agg(F.min("set").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
-    shared = rare.join(leaders.select("token", "leader"), "token").checkpoint()
-    involved = firsts.join(shared.select("set").distinct(), "set", "left_semi")
-    lists = _token_lists(docs.join(involved.select("doc_id", "set"), "doc_id").dropDuplicates(["set"]), words).checkpoint()
-
-    stars = shared.where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _similar(stars, lists, percent).checkpoint()
-    groups = _grouped(lists.select("set"), links).checkpoint()
-    late = _similar(_cross_group_pairs(shared.select("token", "set"), groups, lists, percent), lists, percent)
-    linked = _grouped(lists.select("set"), links.union(late))
-
-    named = firsts.join(linked, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    named = named.select("set", "check", "group", "doc_id").checkpoint()
+    leaders = rare.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
+    shared = work.save(rare.join(leaders.select("token", "leader"), "token").distinct())
+
+    sizes = firsts.select("set", "size")
+    links = _similar(_stars(shared, sizes, percent), docs, firsts, percent, words, work)
+    groups = _group(sizes, links, work)
+    late = _similar(_open_groups(shared.select("token", "set"), groups, percent, work), docs, firsts, percent, words, work)
+    named = _group(firsts, links.union(late), work)
+    work.drop(shared, groups)
+
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     component = named.join(smallest, "group").select("set", "check", "component_id")
     result = sets.join(component, ["set", "check"], "left")
