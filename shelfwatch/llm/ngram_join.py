@@ -6,7 +6,8 @@ they have together.  Comparing all pairs is avoided in four steps:
 1. Documents with equal shingle sets become one *set*; everything below works on sets.
 2. Shingles are put in one global order, rare ones first, by a count table of fixed size.
    Sets that link must share one of the first quarter of their shingles (at 75 percent).
-   Each set is compared with one leader per such shingle, and the sets found similar form
+   Each set is compared with one leader per such shingle, the
+   set most like all others, and the sets found similar form
    *groups*.
 3. The token-group matrix holds each group's union of rare shingles.  A set whose overlap
    with the union is too small cannot link to any member, so the group stays closed.
@@ -37,27 +38,6 @@ CHUNK = 1 << 12
 _SETS = "doc_id bigint, n_shingles bigint, set bigint, check bigint"
 
 
-def _set_keys(tokens: np.ndarray) -> tuple[int, int]:
-    """Two order-free 64-bit hashes of a shingle set."""
-    return int(tokens.sum().view(np.int64)), int((tokens * tokens).sum().view(np.int64))
-
-
-def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """(doc_id, n_shingles, set, check): the size and the keys of every document's shingle set."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, keys = [], []
-            for text in batch.column(1):
-                tokens = shingles(text.as_py(), words)
-                sizes.append(tokens.size)
-                keys.append(_set_keys(tokens))
-            columns = [pa.array(column, pa.int64()) for column in (sizes, [k[0] for k in keys], [k[1] for k in keys])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set", "check"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SETS)
-
-
 def shingle_counts(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     """How many shingles fall into each of ``COUNTERS`` buckets over all documents, whatever their number.
 
@@ -92,6 +72,31 @@ def shingle_counts(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     return counts
 
 
+def _set_keys(tokens: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+    """Two order-free hashes of a shingle set; the first is the smaller, the more of the shingles are frequent.
+
+    Among many near copies the original has no shingles of its own, so it gets the smallest
+    key.  It is then the leader, which all copies resemble more than they do each other.
+    """
+    frequent = counts[(tokens & np.uint64(COUNTERS - 1)).view(np.int64)] > 2 * counts.mean() + 4
+    own = int(127 * (1 - frequent.mean())) if tokens.size else 127
+    return own << 56 | int(tokens.sum()) >> 8, int((tokens * tokens).sum().view(np.int64))
+
+
+def shingle_sets(docs: DataFrame, counts: np.ndarray, words: int = WORDS) -> DataFrame:
+    """(doc_id, n_shingles, set, check): the size and the keys of every document's shingle set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text.as_py(), words) for text in batch.column(1)]
+            keys = [_set_keys(tokens, counts) for tokens in found]
+            columns = [[tokens.size for tokens in found], [key[0] for key in keys], [key[1] for key in keys]]
+            arrays = [pa.array(column, pa.int64()) for column in columns]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n_shingles", "set", "check"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _SETS)
+
+
 def _prefix(tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """The rarest shingles of a set, of which it shares at least one with every set that it links to."""
     length = tokens.size - -(-percent * tokens.size // 100) + 1
@@ -109,7 +114,7 @@ def rare_shingles(docs: DataFrame, counts: np.ndarray, percent: int = PERCENT, w
                 found = shingles(text.as_py(), words)
                 if found.size:
                     tokens.append(_prefix(found, counts, percent))
-                    sets.append(np.full(tokens[-1].size, _set_keys(found)[0]))
+                    sets.append(np.full(tokens[-1].size, _set_keys(found, counts)[0]))
             columns = [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(sets))]
             yield pa.RecordBatch.from_arrays(columns, ["token", "set"])
 
@@ -202,11 +207,12 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     """
     work = Workspace(docs)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = work.save(shingle_sets(docs, words))
+    counts = shingle_counts(docs, words)
+    sets = work.save(shingle_sets(docs, counts, words))
     firsts = sets.where("n_shingles > 0").groupBy("set", "check").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     firsts = work.save(firsts)
 
-    rare = rare_shingles(docs, shingle_counts(docs, words), percent, words)
+    rare = rare_shingles(docs, counts, percent, words)
     leaders = rare.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
     shared = work.save(rare.join(leaders.select("token", "leader"), "token").distinct())
 
