@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.llm import jobs, ngram_join, quality, toxicity
+from shelfwatch.llm import jobs, ngram_join, packing, quality, substring_dedup, toxicity
+from shelfwatch.llm.tokens import default_vocabulary
 from shelfwatch.session import fresh_dir
 
 
@@ -30,10 +31,24 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     return ngram_join.keep_one(docs)
 
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier one has already."""
+    jobs.checkpoint_dir(spark)
+    return substring_dedup.remove_repeats(docs)
+
+
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The pieces of the remaining documents, placed in training sequences."""
+    jobs.checkpoint_dir(spark)
+    return packing.pack(packing.token_pieces(docs, default_vocabulary("byte_bpe_50k.json")))
+
+
 STAGES = [
     ("quality rules", keep_good_quality),
     ("toxicity", drop_toxic),
     ("n-gram Jaccard join", keep_one_of_near_duplicates),
+    ("substring dedup", remove_repeated_passages),
+    ("best-fit packing", pack_into_sequences),
 ]
 
 

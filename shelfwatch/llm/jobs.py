@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import ngram_join, quality, toxicity
+from shelfwatch.llm import (
+    bpe,
+    language,
+    length_histogram,
+    ngram_join,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
+from shelfwatch.llm.tokens import default_vocabulary
 from shelfwatch.session import checkpoint_dir
 
 
@@ -46,3 +57,40 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest doc_id it reaches over links of at least 75 percent shared five-word shingles."""
     return ngram_join.link_documents(read_table(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the shard it belongs to, those of a shard together."""
+    return sharding.place(read_table(spark, tables_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The languages of every document by a model that never sees the documents of fold 2 of 4.
+
+    Returns doc_id, held_out (that fold), lang_pred, score and all languages found.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.train(docs.where(_fold(4) != 2))
+    return language.identify(docs, model).withColumn("held_out", _fold(4) == 2)
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that an earlier document has already, with their place in the original text."""
+    return substring_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def round_trip_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's word-level BPE ids, and the digest of the text they decode to."""
+    return bpe.round_trip(read_table(spark, tables_dir, "documents"), default_vocabulary("word_bpe_49k.json"))
+
+
+def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of at most 1024 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack(packing.token_pieces(docs, default_vocabulary("byte_bpe_50k.json")))
+
+
+def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals of the corpus for every context limit at which they change."""
+    docs = read_table(spark, tables_dir, "documents")
+    return length_histogram.histogram(length_histogram.token_counts(docs, default_vocabulary("byte_bpe_50k.json")))
