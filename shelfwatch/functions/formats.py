@@ -111,16 +111,16 @@ def alert_summary_text() -> Column:
 
     threshold = F.col("major_increase_threshold_pct").cast("string")
     lines = [
-        F.concat(F.lit("Alerts for "), F.col("source_name")),
-        F.concat(F.lit("Generated at: "), F.coalesce(iso_timestamp("generated_at"), F.lit("None"))),
-        F.concat(F.lit("Latest successful run id: "), show("latest_successful_run_id")),
-        F.concat(F.lit("Previous successful run id: "), show("previous_successful_run_id")),
-        F.concat(F.lit("Baseline mode: "), F.when(F.col("baseline_mode"), F.lit("yes")).otherwise(F.lit("no"))),
-        F.concat(F.lit("Current catalog size: "), show("total_current_products")),
-        F.concat(F.lit("Price changes available: "), show("total_price_changes")),
-        F.concat(F.lit("Top price changes exported: "), show("top_price_changes_count")),
-        F.concat(F.lit("Price drops exported: "), show("price_drops_count")),
-        F.concat(F.lit("Major increases exported (>= "), threshold, F.lit("%): "), show("major_increases_count")),
-        F.concat(F.lit("New products exported: "), show("new_products_count")),
+        F.concat(F.lit("Shop "), F.col("source_name")),
+        F.concat(F.lit("Report time: "), F.coalesce(iso_timestamp("generated_at"), F.lit("None"))),
+        F.concat(F.lit("Newest complete run: "), show("latest_successful_run_id")),
+        F.concat(F.lit("Compared with run: "), show("previous_successful_run_id")),
+        F.concat(F.lit("First run, nothing to compare: "), F.when(F.col("baseline_mode"), F.lit("yes")).otherwise(F.lit("no"))),
+        F.concat(F.lit("Products in the catalog: "), show("total_current_products")),
+        F.concat(F.lit("Recent price changes: "), show("total_price_changes")),
+        F.concat(F.lit("Largest moves listed: "), show("top_price_changes_count")),
+        F.concat(F.lit("Drops listed: "), show("price_drops_count")),
+        F.concat(F.lit("Increases of "), threshold, F.lit("% or more listed: "), show("major_increases_count")),
+        F.concat(F.lit("Newly listed products: "), show("new_products_count")),
     ]
     return F.concat_ws("\n", *lines)

@@ -100,11 +100,11 @@ def id_from_href(href: Column | str) -> Column:
 
 
 def category_from_url(url: Column | str) -> Column:
-    """Last non-empty segment of a URL, hyphens as spaces, each word capitalized.
+    """Last non-empty segment of a URL's path, hyphens as spaces, each word capitalized.
 
     Words are runs of letters, as Python's str.title() sees them, so '4k' becomes '4K'.
     """
-    segments = F.filter(F.split(_col(url), "/", -1), lambda s: s != "")
+    segments = F.filter(F.split(url_path(url), "/", -1), lambda s: s != "")
     last = F.replace(F.try_element_at(segments, F.lit(-1)), F.lit("-"), F.lit(" "))
     # Split into alternating letter runs and other runs, capitalize the letter runs.
     pieces = F.regexp_extract_all(last, F.lit(r"(?U)(\p{L}+|[^\p{L}]+)"), 1)

@@ -21,9 +21,6 @@ from shelfwatch.operators.ledger import SUCCEEDED, previous_successful_run
 from shelfwatch.operators.ranking import top_n
 from shelfwatch.operators.snapshots import latest_row_per, successful_snapshots
 
-# Most run ids pushed into a snapshot scan as a literal list.
-LITERAL_RUNS_MAX = 10_000
-
 EVENT_COLUMNS = [
     "current_snapshot_id",
     "previous_snapshot_id",
@@ -50,18 +47,13 @@ def run_pairs(ledger: DataFrame) -> DataFrame:
 
 
 def _only_runs_of(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Snapshots restricted to the runs of ``pairs`` and their previous runs.
+    """Snapshots within the range of run ids that ``pairs`` and their previous runs span.
 
-    When only a few runs are diffed (an ingest, a micro-batch), their ids go into the
-    scan as a literal list, so Parquet statistics and partition pruning skip the rest
-    of the history instead of reading it all.  More ids than ``LITERAL_RUNS_MAX`` are
-    left to the joins, which give the same rows.
+    The two bounds go into the scan, so Parquet statistics and partition pruning skip older
+    history however many runs are diffed.  The joins then pick the exact runs.
     """
-    ids = pairs.select(F.explode(F.array("scrape_run_id", "previous_run_id")).alias("run_id")).distinct()
-    wanted = ids.limit(LITERAL_RUNS_MAX + 1).collect()
-    if len(wanted) > LITERAL_RUNS_MAX:
-        return snapshots
-    return snapshots.where(F.col("scrape_run_id").isin([row.run_id for row in wanted]))
+    first, last = pairs.agg(F.min("previous_run_id"), F.max("scrape_run_id")).first()
+    return snapshots.where(F.col("scrape_run_id").between(F.lit(first), F.lit(last)))
 
 
 def _paired_with_previous(snapshots: DataFrame, ledger: DataFrame, runs: DataFrame | None) -> DataFrame:

@@ -81,7 +81,7 @@ def extract_next_links(parsed: DataFrame) -> DataFrame:
     )
 
 
-def follow_pagination(parsed: DataFrame, max_steps: int = 1 << 20) -> DataFrame:
+def follow_pagination(parsed: DataFrame) -> DataFrame:
     """Walk next links from each layout A run's first listing, numbering the listings visited.
 
     The walk starts at the listing whose requested_url is the shop's base URL and
@@ -111,7 +111,7 @@ def follow_pagination(parsed: DataFrame, max_steps: int = 1 << 20) -> DataFrame:
     hop = hop.checkpoint(eager=True)
     path = path.checkpoint(eager=True)
     span = 1
-    while span <= max_steps:
+    while True:
         closed = _closed_runs(path, span)
         open_path = path.join(closed, "scrape_run_id", "left_anti")
         if open_path.limit(1).count() == 0:

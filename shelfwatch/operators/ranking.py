@@ -15,15 +15,11 @@ recomputation after a lost executor cannot change the numbering.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.session import checkpoint_dir
 
-# Largest offsets table (one row per group and range partition) that is broadcast.
-BROADCAST_OFFSETS_MAX_ROWS = 2_000_000
-
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the row's partition above bit 33
 
 
@@ -73,9 +69,6 @@ def rank_within(
     blocks = blocks.withColumn(
         "_before", F.coalesce(F.sum("_rows").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_rows")
-    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    if blocks.count() <= BROADCAST_OFFSETS_MAX_ROWS:
-        blocks = F.broadcast(blocks)
     cond = [block == F.col("_block")] + [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(group_cols)]
     ranked = stamped.join(blocks, cond, "inner")
     rank = (F.col("_before") + F.col("_row_id") - F.col("_first") + 1).cast(rank_type)

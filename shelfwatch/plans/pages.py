@@ -65,6 +65,12 @@ class CapturedPages:
     def raw_records(self) -> DataFrame:
         return extract.extract_by_layout(self.merged, self.thumbnails)
 
+    @cached_property
+    def visited_records(self) -> DataFrame:
+        """Raw records of the listings that the walk over next links reached; only these are ingested."""
+        reached = self.listing_cards.where(F.col("page_index").isNotNull())
+        return extract.extract_by_layout(extract.merge_listing_detail(reached, self.details, self.parsed), self.thumbnails)
+
 
 def captured_pages(spark: SparkSession, tables_dir: str) -> CapturedPages:
     return CapturedPages(spark, tables.page_captures(spark, tables_dir), tables.shops(spark, tables_dir))

@@ -93,11 +93,13 @@ class Reports:
         self._generated_at = generated_at
         shops = tables.shops(spark, tables_dir)
         self.shops = shops.where(F.col("enabled")) if enabled_only else shops
-        names = self.shops.select(F.col("name").alias("source_name"))
         stored = snapshots_df if snapshots_df is not None else tables.product_snapshots(spark, tables_dir)
         log = run_log_df if run_log_df is not None else tables.run_log(spark, tables_dir)
-        self.stored = stored.join(names, "source_name", "left_semi")
-        self.runs = ledger.run_ledger(log).join(names, "source_name", "left_semi")
+        self.stored, self.runs = stored, ledger.run_ledger(log)
+        if enabled_only:
+            names = self.shops.select(F.col("name").alias("source_name"))
+            self.stored = self.stored.join(names, "source_name", "left_semi")
+            self.runs = self.runs.join(names, "source_name", "left_semi")
         self._events = events
 
     @cached_property

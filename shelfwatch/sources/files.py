@@ -49,6 +49,7 @@ CSV_READ_OPTIONS = {
 }
 
 PARTITION_COLUMN = "source_name"
+FOLDER_COLUMN = "shop"  # a copy of it, so that it also stays in the files
 
 # Rows per written file: one task writes each partition, split into files of this size.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -97,16 +98,15 @@ def write_csv_dataset(
     order: list[str] | None = None,
     shops: list[str] | None = None,
 ) -> None:
-    """Overwrite ``path`` with one CSV folder per shop (``source_name=<shop>``).
+    """Overwrite ``path`` with one CSV folder per shop (``shop=<name>``); the files hold every column.
 
     ``shops`` lists shops that must have a file even with no rows; they get a
     header-only file, so an emptied report leaves no stale rows behind.
     """
-    body = [c for c in columns if c != PARTITION_COLUMN]
-    out = _ordered(df, order).select(*csv_ready(schema, body), F.col(PARTITION_COLUMN))
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy(PARTITION_COLUMN).csv(path)
+    out = _ordered(df, order).select(*csv_ready(schema, columns), F.col(PARTITION_COLUMN).alias(FOLDER_COLUMN))
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).partitionBy(FOLDER_COLUMN).csv(path)
     if shops:
-        _write_header_files(df.sparkSession, path, shops, ",".join(body) + "\r\n", ".csv")
+        _write_header_files(df.sparkSession, path, shops, ",".join(columns) + "\r\n", ".csv")
 
 
 def write_json_dataset(
@@ -119,9 +119,8 @@ def write_json_dataset(
     shops: list[str] | None = None,
 ) -> None:
     """Overwrite ``path`` with JSON lines per shop; nulls explicit, decimals as strings."""
-    body = [c for c in columns if c != PARTITION_COLUMN]
-    out = _ordered(df, order).select(*json_ready(schema, body), F.col(PARTITION_COLUMN))
-    out.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(PARTITION_COLUMN).json(path)
+    out = _ordered(df, order).select(*json_ready(schema, columns), F.col(PARTITION_COLUMN).alias(FOLDER_COLUMN))
+    out.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy(FOLDER_COLUMN).json(path)
     if shops:
         _write_header_files(df.sparkSession, path, shops, "", ".json")
 
@@ -145,7 +144,7 @@ def _write_header_files(spark: SparkSession, root: str, shops: list[str], text:
     fs = root_path.getFileSystem(conf)
     present = {status.getPath().getName() for status in fs.listStatus(root_path)} if fs.exists(root_path) else set()
     for shop in shops:
-        name = f"{PARTITION_COLUMN}={escape(shop)}"
+        name = f"{FOLDER_COLUMN}={escape(shop)}"
         if name in present:
             continue
         folder = jvm.org.apache.hadoop.fs.Path(root_path, name)
@@ -174,11 +173,11 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str]) -
     """Write Parquet partitioned by ``partition_by``, replacing only the partitions written.
 
     A retry of a run rewrites exactly that run's partitions, so it never duplicates rows.
-    Rows are first hashed on the partition columns, so each partition is written by
-    one task instead of one small file per task.
+    Rows of a partition are brought together first, so small partitions get one file;
+    adaptive execution splits a large one over several tasks.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

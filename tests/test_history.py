@@ -29,16 +29,16 @@ def test_price_increase_gives_one_event(spark):
     events = _events(
         spark,
         _two_runs(),
-        [(1, 10, "shop_a", "SKU-1", "20.00", None, "USD", "2026-03-21T10:01:00"), (2, 12, "shop_a", "SKU-1", "25.00", None, "USD", "2026-03-21T11:01:00")],
+        [(1, 10, "shop_a", "TEA-3", "40.00", None, "USD", "2026-03-21T10:01:00"), (2, 12, "shop_a", "TEA-3", "52.00", None, "USD", "2026-03-21T11:01:00")],
     ).collect()
     assert len(events) == 1
     e = events[0]
     assert (e.previous_snapshot_id, e.current_snapshot_id, e.scrape_run_id) == (1, 2, 12)
     assert (e.previous_price, e.current_price, e.absolute_difference, e.percentage_difference) == (
-        Decimal("20.00"),
-        Decimal("25.00"),
-        Decimal("5.00"),
-        Decimal("25.00"),
+        Decimal("40.00"),
+        Decimal("52.00"),
+        Decimal("12.00"),
+        Decimal("30.00"),
     )
 
 
@@ -47,9 +47,9 @@ def test_unchanged_and_new_products_give_nothing(spark):
         spark,
         _two_runs(),
         [
-            (1, 10, "shop_a", "SKU-1", "19.99", None, "USD", "2026-03-21T10:01:00"),
-            (2, 12, "shop_a", "SKU-1", "19.99", None, "USD", "2026-03-21T11:01:00"),
-            (3, 12, "shop_a", "SKU-2", "9.99", None, "USD", "2026-03-21T11:01:00"),
+            (1, 10, "shop_a", "TEA-3", "7.45", None, "USD", "2026-03-21T10:01:00"),
+            (2, 12, "shop_a", "TEA-3", "7.45", None, "USD", "2026-03-21T11:01:00"),
+            (3, 12, "shop_a", "CUP-8", "3.10", None, "USD", "2026-03-21T11:01:00"),
         ],
     )
     assert events.count() == 0
@@ -57,12 +57,12 @@ def test_unchanged_and_new_products_give_nothing(spark):
 
 def test_failed_run_between_is_skipped(spark):
     snaps = [
-        (1, 10, "shop_a", "SKU-1", "10.00", None, "USD", "2026-03-21T10:01:00"),
-        (2, 11, "shop_a", "SKU-1", "99.00", None, "USD", "2026-03-21T10:31:00"),
-        (3, 12, "shop_a", "SKU-1", "12.00", None, "USD", "2026-03-21T11:01:00"),
+        (1, 10, "shop_a", "TEA-3", "50.00", None, "USD", "2026-03-21T10:01:00"),
+        (2, 11, "shop_a", "TEA-3", "7.00", None, "USD", "2026-03-21T10:31:00"),
+        (3, 12, "shop_a", "TEA-3", "57.50", None, "USD", "2026-03-21T11:01:00"),
     ]
     events = _events(spark, _two_runs("failed"), snaps).collect()
-    assert [(e.previous_snapshot_id, e.current_snapshot_id, e.percentage_difference) for e in events] == [(1, 3, Decimal("20.00"))]
+    assert [(e.previous_snapshot_id, e.current_snapshot_id, e.percentage_difference) for e in events] == [(1, 3, Decimal("15.00"))]
 
 
 def test_product_absent_from_previous_run_has_no_event(spark):
@@ -172,7 +172,7 @@ def test_run_by_id_unknown_is_an_error(spark, tables_dir):
         history.run_by_id(spark, tables_dir, 999)
 
 
-def test_diffing_some_runs_equals_the_backfill_rows_of_those_runs(spark, data_dir, monkeypatch):
+def test_diffing_some_runs_equals_the_backfill_rows_of_those_runs(spark, data_dir):
     folder = f"{data_dir}/odd"
     snaps = spark.read.parquet(f"{folder}/product_snapshots.parquet")
     state = ledger.run_ledger(spark.read.parquet(f"{folder}/run_log.parquet"))
@@ -181,10 +181,6 @@ def test_diffing_some_runs_equals_the_backfill_rows_of_those_runs(spark, data_di
     backfill = sorted(tuple(r) for r in changes.detect_price_changes(snaps, state).collect() if r.scrape_run_id in chosen)
     pruned = sorted(tuple(r) for r in changes.detect_price_changes(snaps, state, some).collect())
     assert backfill and pruned == backfill
-    # Past the literal-list bound the joins alone restrict the rows, with the same result.
-    monkeypatch.setattr(changes, "LITERAL_RUNS_MAX", 1)
-    joined = sorted(tuple(r) for r in changes.detect_price_changes(snaps, state, some).collect())
-    assert joined == backfill
 
 
 def test_currency_switch_is_listed_not_an_event(spark):

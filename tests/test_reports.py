@@ -13,11 +13,11 @@ from shelfwatch.schemas import ALERT_SUMMARY
 
 ALERT_RUNS = [(1, "shop_a", "succeeded", "2026-03-21T10:00:00", 2, 2), (2, "shop_a", "succeeded", "2026-03-21T11:00:00", 3, 3)]
 ALERT_SNAPSHOTS = [
-    (1, 1, "shop_a", "SKU-1", "20.00", None, "USD", "2026-03-21T10:01:00"),
-    (2, 1, "shop_a", "SKU-3", "10.00", None, "USD", "2026-03-21T10:01:00"),
-    (3, 2, "shop_a", "SKU-1", "18.00", None, "USD", "2026-03-21T11:01:00"),
-    (4, 2, "shop_a", "SKU-2", "30.00", None, "USD", "2026-03-21T11:01:00"),
-    (5, 2, "shop_a", "SKU-3", "12.00", None, "USD", "2026-03-21T11:01:00"),
+    (1, 1, "shop_a", "LAMP-4", "80.00", None, "USD", "2026-03-21T10:01:00"),
+    (2, 1, "shop_a", "VASE-2", "50.00", None, "USD", "2026-03-21T10:01:00"),
+    (3, 2, "shop_a", "LAMP-4", "60.00", None, "USD", "2026-03-21T11:01:00"),
+    (4, 2, "shop_a", "RUG-9", "145.00", None, "USD", "2026-03-21T11:01:00"),
+    (5, 2, "shop_a", "VASE-2", "59.00", None, "USD", "2026-03-21T11:01:00"),
 ]
 
 
@@ -39,12 +39,12 @@ def _ranked(df, *cols):
 def test_alerts(spark, alert_tables):
     top = reporting.alert_top_changes(spark, alert_tables)
     assert _ranked(top, "external_id", "percentage_difference", "change_direction") == [
-        ("SKU-3", Decimal("20.00"), "increase"),
-        ("SKU-1", Decimal("10.00"), "decrease"),
+        ("LAMP-4", Decimal("25.00"), "decrease"),
+        ("VASE-2", Decimal("18.00"), "increase"),
     ]
-    assert _ranked(reporting.alert_price_drops(spark, alert_tables), "external_id") == [("SKU-1",)]
-    assert _ranked(reporting.alert_major_increases(spark, alert_tables), "external_id") == [("SKU-3",)]
-    assert _ranked(reporting.alert_new_products(spark, alert_tables), "external_id", "effective_price") == [("SKU-2", Decimal("30.00"))]
+    assert _ranked(reporting.alert_price_drops(spark, alert_tables), "external_id") == [("LAMP-4",)]
+    assert _ranked(reporting.alert_major_increases(spark, alert_tables), "external_id") == [("VASE-2",)]
+    assert _ranked(reporting.alert_new_products(spark, alert_tables), "external_id", "effective_price") == [("RUG-9", Decimal("145.00"))]
 
 
 def test_alert_summary(spark, alert_tables):
@@ -73,20 +73,39 @@ def test_single_run_is_baseline_with_empty_reports(spark, tables_dir):
 def test_processed_datasets(spark, tables_dir):
     runs = [(1, "shop_a", "succeeded", "2026-03-21T10:00:00", 1, 1), (2, "shop_a", "succeeded", "2026-03-21T11:00:00", 1, 1)]
     snaps = [
-        (1, 1, "shop_a", "SKU-1", "20.00", None, "USD", "2026-03-21T10:01:00"),
-        (2, 2, "shop_a", "SKU-1", "25.00", "24.00", "USD", "2026-03-21T11:01:00"),
+        (1, 1, "shop_a", "LAMP-4", "70.00", None, "USD", "2026-03-21T10:01:00"),
+        (2, 2, "shop_a", "LAMP-4", "90.00", "84.70", "USD", "2026-03-21T11:01:00"),
     ]
     write_tables(spark, tables_dir, shops=one_shop(spark), run_log=run_log_df(spark, runs), product_snapshots=snapshots_df(spark, snaps))
     (product,) = reporting.latest_products_processed(spark, tables_dir).collect()
-    assert (product.effective_price, product.is_discounted, product.availability_group) == (Decimal("24.00"), True, "available")
+    assert (product.effective_price, product.is_discounted, product.availability_group) == (Decimal("84.70"), True, "available")
     (change,) = reporting.price_changes_processed(spark, tables_dir).collect()
     assert (change.change_direction, change.change_bucket, change.change_magnitude) == ("increase", "15%+", "major")
-    assert (change.absolute_difference, change.percentage_difference) == (Decimal("4.00"), Decimal("20.00"))
+    assert (change.absolute_difference, change.percentage_difference) == (Decimal("14.70"), Decimal("21.00"))
     summary = reporting.run_summary_processed(spark, tables_dir).orderBy("rank").collect()
     assert [r.scrape_run_id for r in summary] == [2, 1]
     assert (summary[0].insert_rate, summary[0].validity_rate, summary[0].duration_seconds) == (1.0, 1.0, 120.0)
 
 
+def test_history_of_an_unconfigured_shop_is_reported(spark, tables_dir):
+    write_tables(
+        spark,
+        tables_dir,
+        shops=shops_df(spark, [("shop_b", True, "https://b.test/", "site_a", "http")]),
+        run_log=run_log_df(spark, ALERT_RUNS),
+        product_snapshots=snapshots_df(spark, ALERT_SNAPSHOTS),
+    )
+    assert reporting.latest_products_processed(spark, tables_dir).count() == 3
+    assert reporting.price_changes_processed(spark, tables_dir).count() == 2
+
+
+def test_export_files_hold_every_column(spark, alert_tables, tmp_path):
+    reporting.export_price_changes(spark, alert_tables, out_dir=str(tmp_path / "out"))
+    files = sorted((tmp_path / "out" / "csv").glob("shop=shop_a/*.csv"))
+    header, *rows = "".join(file.read_text() for file in files).splitlines()
+    assert header.startswith("source_name,") and rows and all(row.startswith("shop_a,") for row in rows if row != header)
+
+
 def test_report_limit_truncates_oldest_events(spark, tables_dir):
     runs = [(r, "shop_a", "succeeded", f"2026-03-01T00:00:00", 1, 1) for r in range(1, 53)]
     runs = [(r, s, st, (dt.datetime(2026, 3, 1) + dt.timedelta(hours=r)).isoformat(), f, i) for r, s, st, _, f, i in runs]
