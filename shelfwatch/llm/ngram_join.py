@@ -202,8 +202,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
 
     Texts with fewer words than a shingle count as one shingle.  Null texts and texts
     without words have no shingles and link to nothing, not even to each other.  Repeated
-    rows stay and share their component.  Only ``doc_id`` and ``text`` are read; doc_id must
-    not be null.
+    rows stay and share their component.  Only ``doc_id`` and ``text`` are read.
     """
     work = Workspace(docs)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -230,6 +229,10 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
 
 
 def keep_one(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
-    """Documents without their near duplicates: each component keeps the document with the smallest doc_id."""
+    """Documents without their near duplicates: each component keeps the document with the smallest doc_id.
+
+    Of rows with equal doc_id one stays.  Rows without a doc_id cannot be told apart, so all of them stay.
+    """
     first = link_documents(docs, percent, words).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id IS NULL"))

@@ -38,12 +38,12 @@ def place(docs: DataFrame, shards: Sequence[str] = SHARDS, size: int = TABLE_SIZ
 
     The key is doc_id, so no source or group of copies weighs on one shard.  Documents with a
     null doc_id are placed by their text, and with neither on the slot of an empty key.
-    ``docs`` may have any other columns but not ``shard``.  The table has ``size`` rows, whatever the data.
+    A column ``shard`` is replaced, others stay.  The table has ``size`` rows, whatever the data.
     """
     owners = F.split(F.lit(" ".join(map(str, lookup_table(shards, size)))), " ").cast("array<int>")
     names = F.array(*[F.lit(name) for name in shards])
     table = docs.sparkSession.range(1).select(F.posexplode(owners).alias("_slot", "_owner"))
     table = table.select("_slot", names[F.col("_owner")].alias("shard"))
     slot = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text"), F.lit(""))), F.lit(size)).cast("int")
-    placed = docs.withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
+    placed = docs.drop("shard").withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
     return placed.hint("rebalance", "shard")

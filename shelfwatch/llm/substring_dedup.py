@@ -72,7 +72,7 @@ def text_units(docs: DataFrame) -> DataFrame:
                 if columns:
                     yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _UNITS)
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _UNITS)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -80,8 +80,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``kept_doc_id`` is the smallest document that keeps any part of it; for a repeat inside
     one document it is that document.  Rows with equal doc_id count as one document.  Null
-    and empty texts have no units.  Only ``doc_id`` and ``text`` are read; doc_id must not be
-    null.
+    and empty texts have no units, and rows without a doc_id are left alone.  Only ``doc_id``
+    and ``text`` are read.
     """
     units = text_units(docs)
     keepers = units.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("any"))
