@@ -92,13 +92,17 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
 
 
 def _span_hashes(print_: Column) -> Column:
-    places = F.sequence(F.lit(0), ((F.length(print_) - 16) / 8).cast("int") - 1)
-    return F.when(F.length(print_) > 16, F.transform(places, lambda k: F.substring(print_, 17 + 8 * k, F.lit(8)))).otherwise(F.array().cast("array<string>"))
+    return F.regexp_extract_all(F.substring(print_, 17, 8 * KEPT), F.lit(".{8}"), F.lit(0))
 
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of their spans that two fingerprinted texts have in common, 0 to 1, estimated from the smallest of both."""
-    mine, theirs = _span_hashes(one), _span_hashes(other)
-    least = F.slice(F.array_sort(F.array_union(mine, theirs)), 1, KEPT)
-    both = F.size(F.array_intersect(F.array_intersect(least, mine), theirs))
-    return F.when(one == other, 1.0).when(F.size(least) == 0, 0.0).otherwise(2.0 * both / (F.size(least) + both))
+
+    def compare(pair: Column) -> Column:
+        least = F.slice(F.sort_array(F.array_union(pair["one"], pair["other"])), 1, KEPT)
+        both = F.size(F.array_intersect(F.array_intersect(least, pair["one"]), pair["other"]))
+        size = F.least(F.size(F.array_union(pair["one"], pair["other"])), F.lit(KEPT))
+        return F.when(size == 0, 0.0).otherwise(2.0 * both / (size + both))
+
+    pair = F.struct(_span_hashes(one).alias("one"), _span_hashes(other).alias("other"))
+    return F.when(one == other, 1.0).otherwise(F.transform(F.array(pair), compare)[0])
