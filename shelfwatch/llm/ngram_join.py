@@ -11,7 +11,8 @@ they have together.  Comparing all pairs is avoided in four steps:
    *groups*.
 3. The token-group matrix holds each group's union of rare shingles.  A set whose overlap
    with the union is too small cannot link to any member, so the group stays closed.
-4. Sets are compared exactly with the members of the groups that remain open.
+4. Sets are compared exactly with the members of the groups that remain open: first with a
+   few typical members, and with all of them only where no link turned up.
 
 Members of one group are connected already and need no further comparison.  That keeps the
 work on thousands of near copies in proportion to their number.
@@ -32,6 +33,7 @@ from shelfwatch.llm.workspace import Workspace
 
 PERCENT = 75
 WORDS = 5
+TYPICAL = 16
 COUNTERS = 1 << 18
 CHUNK = 1 << 12
 
@@ -167,7 +169,7 @@ def _stars(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_groups(shared: DataFrame, groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Pairs (a, b) of a set and a member of another group, for groups whose union of rare shingles overlaps enough.
+    """Rows (a, size_a, own, group): sets, their own group and another one whose union of rare shingles overlaps enough.
 
     ``groups`` has set, group and size.  Of two groups, the smaller one's sets are compared
     with the larger one's union.
@@ -186,11 +188,28 @@ def _open_groups(shared: DataFrame, groups: DataFrame, percent: int, work: Works
     needed = F.least(_least_shared(percent, F.col("size"), low), _least_shared(percent, F.col("size"), high))
     smaller = F.struct("own_members", "own") < F.struct(F.col("members").alias("own_members"), F.col("group").alias("own"))
     near = overlap.join(extent, "group").join(own, "own").where(smaller & (low <= high) & (F.col("count") >= needed))
-    opened = work.save(near.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "group"))
-    pairs = opened.join(groups.select("group", F.col("set").alias("b"), F.col("size").alias("size_b")), "group")
+    return work.save(near.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "own", "group"))
+
+
+def _with_members(opened: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a set and a member of a group that is open to it."""
+    pairs = opened.join(members.select("group", F.col("set").alias("b"), F.col("size").alias("size_b")), "group")
     return pairs.where(_sizes_fit(percent)).select("a", "b")
 
 
+def _typical_members(groups: DataFrame) -> DataFrame:
+    """Up to ``TYPICAL`` members of each group: the one with the smallest key of each slice."""
+    slices = groups.groupBy("group", F.pmod("set", F.lit(TYPICAL)).alias("slice"))
+    return slices.agg(F.min("set").alias("set"), F.min_by("size", "set").alias("size"))
+
+
+def _still_apart(opened: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``opened`` whose two groups have no link yet."""
+    own = groups.select(F.col("set").alias("a"), F.col("group").alias("own"))
+    joined = links.join(own, "a").join(groups.select(F.col("set").alias("b"), "group"), "b")
+    return opened.join(joined.select("own", "group").distinct(), ["own", "group"], "left_anti")
+
+
 def _group(sets: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
     """Add each set's group; a set without links is its own group."""
     found = connect(links, work).select(F.col("node").alias("set"), F.col("component").alias("group"))
@@ -218,8 +237,11 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     sizes = firsts.select("set", "size")
     links = _similar(_stars(shared, sizes, percent), docs, firsts, percent, words, work)
     groups = _group(sizes, links, work)
-    late = _similar(_open_groups(shared.select("token", "set"), groups, percent, work), docs, firsts, percent, words, work)
-    named = _group(firsts, links.union(late), work)
+    opened = _open_groups(shared.select("token", "set"), groups, percent, work)
+    near = _similar(_with_members(opened, _typical_members(groups), percent), docs, firsts, percent, words, work)
+    apart = _still_apart(opened, near, groups)
+    late = _similar(_with_members(apart, groups, percent), docs, firsts, percent, words, work)
+    named = _group(firsts, links.union(near).union(late), work)
     work.drop(shared, groups)
 
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
