@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.tokens import encoder, read_vocabulary
+from shelfwatch.llm.workspace import Workspace
 
 BLOCK = 4096
 
@@ -32,9 +33,10 @@ def histogram(lengths: DataFrame) -> DataFrame:
     documents: of exactly this length; longer_or_equal: of at least it; share_within: the
     share of documents up to it, which answers quantiles; total_tokens: in documents up to
     it; truncated_tokens: what remains of all documents if each is cut to this limit.  Sums
-    run over blocks of lengths first, so no task needs the whole histogram.
+    run over blocks of lengths first, so no task needs the whole histogram.  The counts are
+    written before they are summed, so that every text is encoded once.
     """
-    counted = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    counted = Workspace(lengths).save(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")))
     counted = counted.withColumn("tokens", F.col("documents") * F.col("n_tokens")).withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     totals = counted.groupBy("block").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
