@@ -8,7 +8,7 @@ smallest span hashes, so equal texts have equal fingerprints and similar texts s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -78,19 +78,40 @@ def fingerprint(text: str) -> str:
     return whole + np.unique(mixed)[:KEPT].astype(">u4").tobytes().hex()
 
 
-def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Replace the column ``text`` by its fingerprint ``name``; null counts as the empty text."""
-    others = [c for c in docs.columns if c != text]
-    selected = docs.select(*[F.col(f"`{c}`") for c in others], F.col(text).alias(name))
+def add_fingerprints(docs: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Replace each text column of ``names`` by its fingerprint, under the name given; null counts as the empty text.
+
+    A text that the row before has in any of these columns is not fingerprinted again.
+    """
+    others = [c for c in docs.columns if c not in names]
+    selected = docs.select(*[F.col(f"`{c}`") for c in others], *[F.col(f"`{text}`").alias(name) for text, name in names.items()])
+
+    width = len(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before: dict[str, str] = {}
         for batch in batches:
-            prints = [fingerprint(value.as_py() or "") for value in batch.column(len(others))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints, pa.string())], batch.schema.names)
+            prints: list[list[str]] = [[] for _ in range(width)]
+            for row in zip(*batch.columns[len(others) :]):
+                texts = [value.as_py() or "" for value in row]
+                known: dict[str, str] = {}
+                for text in texts:
+                    if text not in known:
+                        known[text] = before[text] if text in before else fingerprint(text)
+                for column, text in zip(prints, texts):
+                    column.append(known[text])
+                before = known
+            arrays = [pa.array(column, pa.string()) for column in prints]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(others)], *arrays], batch.schema.names)
 
     return selected.mapInArrow(run, selected.schema)
 
 
+def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+    """Replace the column ``text`` by its fingerprint ``name``; null counts as the empty text."""
+    return add_fingerprints(docs, {text: name})
+
+
 def _span_hashes(print_: Column) -> Column:
     return F.regexp_extract_all(F.substring(print_, 17, 8 * KEPT), F.lit(".{8}"), F.lit(0))
 
