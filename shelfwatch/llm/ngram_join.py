@@ -12,7 +12,8 @@ they have together.  Comparing all pairs is avoided in four steps:
 3. The token-group matrix holds each group's union of rare shingles.  A set whose overlap
    with the union is too small cannot link to any member, so the group stays closed.
 4. Sets are compared exactly with the members of the groups that remain open: first with a
-   few typical members, and with all of them only where no link turned up.
+   few typical members and, where no link turned up, with all members that are within reach
+   by what both have in common with the group's leader.
 
 Members of one group are connected already and need no further comparison.  That keeps the
 work on thousands of near copies in proportion to their number.
@@ -136,6 +137,11 @@ def _token_lists(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("set", "text").mapInArrow(run, "set bigint, tokens array<bigint>")
 
 
+def _lists_of(sets: DataFrame, docs: DataFrame, firsts: DataFrame, words: int) -> DataFrame:
+    """(set, tokens) of the given sets, from one document each."""
+    return _token_lists(docs.join(firsts.join(sets, "set", "left_semi").select("doc_id", "set"), "doc_id"), words)
+
+
 def _least_shared(percent: int, size: Column, other: Column) -> Column:
     """How many of their rare shingles two linked sets of these sizes share at least."""
     share = percent / 100
@@ -150,8 +156,8 @@ def _sizes_fit(percent: int) -> Column:
 def _similar(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, percent: int, words: int, work: Workspace) -> DataFrame:
     """The pairs (a, b) of sets whose shared shingles reach ``percent`` of their union."""
     pairs = work.save(pairs.select("a", "b"))
-    used = pairs.select("a").union(pairs.select("b")).distinct()
-    lists = work.save(_token_lists(docs.join(firsts.join(used, F.col("set") == F.col("a"), "left_semi").select("doc_id", "set"), "doc_id"), words))
+    used = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    lists = work.save(_lists_of(used, docs, firsts, words))
     left = lists.select(F.col("set").alias("a"), F.col("tokens").alias("_a"))
     right = lists.select(F.col("set").alias("b"), F.col("tokens").alias("_b"))
     shared, total = F.size(F.array_intersect("_a", "_b")), F.size("_a") + F.size("_b")
@@ -172,23 +178,26 @@ def _open_groups(shared: DataFrame, groups: DataFrame, percent: int, work: Works
     """Rows (a, size_a, own, group): sets, their own group and another one whose union of rare shingles overlaps enough.
 
     ``groups`` has set, group and size.  Of two groups, the smaller one's sets are compared
-    with the larger one's union.
+    with the larger one's union, if any member can have a fitting size.
     """
-    placed = shared.join(groups, "set")
-    matrix = placed.select("token", "group").distinct()
-    several = matrix.groupBy("token").count().where("count > 1").select("token")
     extent = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
-    own = extent.select(F.col("group").alias("own"), F.col("members").alias("own_members"))
-    queries = placed.join(several, "token").select("token", "set", "size", F.col("group").alias("own"))
-    overlap = queries.join(matrix, "token").where(F.col("own") != F.col("group")).groupBy("set", "size", "own", "group").count()
+    placed = work.save(shared.join(groups.join(extent, "group"), "set"))
+    matrix = placed.select("token", "group", "members", "low", "high").distinct()
+    several = matrix.groupBy("token").count().where("count > 1").select("token")
+    queries = placed.join(several, "token").select(
+        "token", "set", "size", F.col("group").alias("own"), F.col("members").alias("own_members")
+    )
 
     # The least number needed is smallest at one end of the sizes that a linked member can have.
     low = F.greatest(F.col("low"), F.ceil(percent * F.col("size") / 100))
     high = F.least(F.col("high"), F.floor(100 * F.col("size") / percent))
     needed = F.least(_least_shared(percent, F.col("size"), low), _least_shared(percent, F.col("size"), high))
     smaller = F.struct("own_members", "own") < F.struct(F.col("members").alias("own_members"), F.col("group").alias("own"))
-    near = overlap.join(extent, "group").join(own, "own").where(smaller & (low <= high) & (F.col("count") >= needed))
-    return work.save(near.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "own", "group"))
+    matched = queries.join(matrix, (queries["token"] == matrix["token"]) & smaller & (low <= high))
+    overlap = matched.groupBy("set", "size", "own", "group", "low", "high").count()
+    near = work.save(overlap.where(F.col("count") >= needed).select(F.col("set").alias("a"), F.col("size").alias("size_a"), "own", "group"))
+    work.drop(placed)
+    return near
 
 
 def _with_members(opened: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -197,6 +206,34 @@ def _with_members(opened: DataFrame, members: DataFrame, percent: int) -> DataFr
     return pairs.where(_sizes_fit(percent)).select("a", "b")
 
 
+def _within_reach(apart: DataFrame, groups: DataFrame, docs: DataFrame, firsts: DataFrame, percent: int, words: int, work: Workspace) -> DataFrame:
+    """Pairs (a, b) of a set and those members of an open group that it can link to, judged by the group's leader.
+
+    Two sets share at most what both have in common with the leader, plus what they share
+    outside it.  The latter is bounded by the set's overlap with the union of all that the
+    members have outside the leader.
+    """
+    members = groups.join(apart.select("group").distinct(), "group", "left_semi").select("group", "set", F.lit(False).alias("asks"))
+    placed = work.save(members.union(apart.select("group", F.col("a").alias("set"), F.lit(True))))
+    lists = work.save(_lists_of(placed.select("set").distinct(), docs, firsts, words))
+    leaders = lists.select(F.col("set").alias("group"), F.col("tokens").alias("_leader"))
+    inside, outside = F.size(F.array_intersect("tokens", "_leader")), F.array_except("tokens", "_leader")
+    split = placed.join(lists, "set").join(leaders, "group")
+    split = work.save(split.select("group", "set", "asks", inside.alias("inside"), outside.alias("outside")))
+    work.drop(lists)
+
+    union = split.where("NOT asks").select("group", F.explode("outside").alias("token")).distinct()
+    asked = split.where("asks").select("group", "set", F.explode("outside").alias("token"))
+    common = asked.join(union, ["group", "token"]).groupBy("group", "set").count()
+    sets = split.where("asks").join(common, ["group", "set"], "left").select(
+        "group", F.col("set").alias("a"), F.col("inside").alias("in_a"), F.size("outside").alias("out_a"), F.coalesce("count", F.lit(0)).alias("common")
+    )
+    others = split.where("NOT asks").select("group", F.col("set").alias("b"), F.col("inside").alias("in_b"), F.size("outside").alias("out_b"))
+    shared = F.least("in_a", "in_b") + F.least("common", "out_b")
+    total = F.col("in_a") + F.col("out_a") + F.col("in_b") + F.col("out_b")
+    return sets.join(others, "group").where(100 * shared >= percent * (total - shared)).select("a", "b")
+
+
 def _typical_members(groups: DataFrame) -> DataFrame:
     """Up to ``TYPICAL`` members of each group: the one with the smallest key of each slice."""
     slices = groups.groupBy("group", F.pmod("set", F.lit(TYPICAL)).alias("slice"))
@@ -240,7 +277,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     opened = _open_groups(shared.select("token", "set"), groups, percent, work)
     near = _similar(_with_members(opened, _typical_members(groups), percent), docs, firsts, percent, words, work)
     apart = _still_apart(opened, near, groups)
-    late = _similar(_with_members(apart, groups, percent), docs, firsts, percent, words, work)
+    apart = work.save(apart)
+    late = _similar(_within_reach(apart, groups, docs, firsts, percent, words, work), docs, firsts, percent, words, work)
     named = _group(firsts, links.union(near).union(late), work)
     work.drop(shared, groups)
 
