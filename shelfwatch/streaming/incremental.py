@@ -5,10 +5,9 @@ aggregation: the fold of status rows is associative (latest row by seq, earliest
 start, latest success counters), so Spark's state store holds one partial
 aggregate per run and each micro-batch emits only the runs it changed.
 
-``incremental_ingest`` is driven by runs completing: when a ``succeeded`` row
-arrives, that run's change events are computed against its previous successful
-run; a run that completes after a later run of the same shop also recomputes the
-next successful run.  Results are written per micro-batch and resolved by
+``incremental_ingest`` is driven by runs changing state: when a status row arrives,
+that run's change events are computed against its previous successful run, and those
+of the next successful run of the same shop against what now precedes it.  Results are written per micro-batch and resolved by
 "latest batch wins" per run, so a restart that replays a batch rewrites exactly
 its own folder and the final table always equals a full backfill.
 """
@@ -120,8 +119,9 @@ def incremental_ingest(
     """Keep the change event table equal to a full backfill while runs complete as a stream.
 
     Each micro-batch appends its ledger rows to the job's ledger copy, folds it,
-    and recomputes the events of the runs that succeeded in the batch plus, for a
-    run that arrived late, the next successful run of its shop.  Snapshots of a
+    and recomputes the events of every run with a new status row and of the next
+    successful run of its shop, if there is one.  This also covers runs that complete
+    late and successes that a later row revokes.  Snapshots of a
     run are complete before its succeeded row is written, so they are read from
     the stored table when the run is processed.
     """
@@ -139,11 +139,10 @@ def incremental_ingest(
             .drop("batch_id")
         )
         state = ledger.run_ledger(rows).checkpoint(eager=True)
-        completed = batch.where(F.col("status") == ledger.SUCCEEDED).select("run_id").distinct()
-        succeeded = state.where(F.col("status") == ledger.SUCCEEDED).select("source_name", "run_id")
-        following = Window.partitionBy("source_name").orderBy("run_id")
-        next_run = succeeded.withColumn("next_run_id", F.lead("run_id").over(following))
-        touched = next_run.join(completed, "run_id", "left_semi")
+        changed = batch.select("run_id").distinct()
+        later = Window.partitionBy("source_name").orderBy("run_id").rowsBetween(1, Window.unboundedFollowing)
+        next_success = F.min(F.when(F.col("status") == ledger.SUCCEEDED, F.col("run_id"))).over(later)
+        touched = state.select("run_id", next_success.alias("next_run_id")).join(changed, "run_id", "left_semi")
         affected = touched.select("run_id").unionByName(
             touched.where(F.col("next_run_id").isNotNull()).select(F.col("next_run_id").alias("run_id"))
         ).distinct().withColumnRenamed("run_id", "scrape_run_id").checkpoint(eager=True)

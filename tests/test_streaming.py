@@ -81,6 +81,21 @@ def test_incremental_ingest_equals_backfill_with_late_run_and_restart(spark, tab
     assert _rows(again) == _rows(backfill)
 
 
+def test_revoked_success_takes_its_events_back(spark, tables_dir, tmp_path):
+    log = run_log_df(spark, RUNS)
+    write_tables(spark, tables_dir, shops=one_shop(spark), run_log=log, product_snapshots=snapshots_df(spark, SNAPSHOTS))
+    arrivals, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
+    _deliver(log, arrivals, [[1, 2, 3, 4]])
+    before = incremental.incremental_ingest(spark, tables_dir, out_dir=out, source=arrivals)
+    assert {r.scrape_run_id for r in before.collect()} == {2, 4}
+    revoked = log.where("run_id = 2 AND status = 'succeeded'").withColumns({"seq": F.lit(1000).cast("long"), "status": F.lit("failed")})
+    _write_file(revoked, f"{arrivals}/revoked.parquet")
+    after = incremental.incremental_ingest(spark, tables_dir, out_dir=out, source=arrivals)
+    backfill = changes.detect_price_changes(snapshots_df(spark, SNAPSHOTS), ledger.run_ledger(log.union(revoked)))
+    assert _rows(after) == _rows(backfill.select(*changes.EVENT_COLUMNS))
+    assert {r.scrape_run_id for r in after.collect()} == {4}
+
+
 def test_stream_run_ledger_equals_batch_fold(spark, tables_dir, tmp_path):
     log = run_log_df(spark, RUNS)
     arrivals, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
