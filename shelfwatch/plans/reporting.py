@@ -86,6 +86,7 @@ class Reports:
         events: DataFrame | None,
         snapshots_df: DataFrame | None = None,
         run_log_df: DataFrame | None = None,
+        source: str | None = None,
     ) -> None:
         checkpoint_dir(spark)
         self.spark, self.tables_dir = spark, tables_dir
@@ -95,6 +96,9 @@ class Reports:
         self.shops = shops.where(F.col("enabled")) if enabled_only else shops
         stored = snapshots_df if snapshots_df is not None else tables.product_snapshots(spark, tables_dir)
         log = run_log_df if run_log_df is not None else tables.run_log(spark, tables_dir)
+        if source is not None:
+            self.shops = self.shops.where(F.col("name") == F.lit(source))
+            stored, log = (rows.where(F.col("source_name") == F.lit(source)) for rows in (stored, log))
         self.stored, self.runs = stored, ledger.run_ledger(log)
         if enabled_only:
             names = self.shops.select(F.col("name").alias("source_name"))
@@ -188,8 +192,9 @@ def build_reports(
     events: DataFrame | None = None,
     snapshots: DataFrame | None = None,
     run_log: DataFrame | None = None,
+    source: str | None = None,
 ) -> Reports:
-    """All reports of every shop from the stored tables, or from the given history frames."""
+    """All reports of every shop, or of the shop ``source``, from the stored tables or the given history frames."""
     return Reports(
         spark,
         tables_dir,
@@ -201,6 +206,7 @@ def build_reports(
         events=events,
         snapshots_df=snapshots,
         run_log_df=run_log,
+        source=source,
     )
 
 
@@ -478,9 +484,10 @@ def list_runs_page(
     """One page of runs with their summary columns, newest first, optionally for one shop."""
     shops = tables.shops(spark, tables_dir)
     reports.check_page_request(shops, source, limit, LARGEST_PAGE["runs"], required=False)
-    runs = ledger.run_summary(ledger.run_ledger(tables.run_log(spark, tables_dir)))
+    log = tables.run_log(spark, tables_dir)
     if source is not None:
-        runs = runs.where(F.col("source_name") == F.lit(source))
+        log = log.where(F.col("source_name") == F.lit(source))
+    runs = ledger.run_summary(ledger.run_ledger(log))
     return reports.page(runs, [F.col("scrape_run_id").desc()], offset, limit)
 
 
@@ -491,8 +498,7 @@ def list_latest_products_page(
     shops = tables.shops(spark, tables_dir)
     source = _require_shop(shops, source)
     reports.check_page_request(shops, source, limit, LARGEST_PAGE["products"])
-    built = build_reports(spark, tables_dir)
-    rows = reports.export_latest_products(built.latest_products).where(F.col("source_name") == F.lit(source))
+    rows = reports.export_latest_products(build_reports(spark, tables_dir, source=source).latest_products)
     return reports.page(rows, [F.col("product_name").asc(), F.col("external_id").asc()], offset, limit)
 
 
@@ -503,8 +509,7 @@ def list_price_changes_page(
     shops = tables.shops(spark, tables_dir)
     source = _require_shop(shops, source)
     reports.check_page_request(shops, source, limit, LARGEST_PAGE["changes"])
-    built = build_reports(spark, tables_dir)
-    rows = reports.export_price_changes(built.price_changes).where(F.col("source_name") == F.lit(source))
+    rows = reports.export_price_changes(build_reports(spark, tables_dir, source=source).price_changes)
     return reports.page_by_rank(rows, offset, limit)
 
 
@@ -515,10 +520,9 @@ def _alert_page(
     source = _require_shop(shops, source)
     reports.check_page_request(shops, source, limit, LARGEST_PAGE["alerts"])
     out_dir = fresh_dir(spark, name)
-    _alert_job(spark, tables_dir, name, out_dir)
+    _alert_job(spark, tables_dir, name, out_dir, source=source)
     schema = ALERT_NEW_PRODUCTS if name == "alert_new_products" else ALERT_CHANGES
-    back = files.read_csv_dataset(spark, out_dir, schema).where(F.col("source_name") == F.lit(source))
-    return reports.page_by_rank(back, offset, limit)
+    return reports.page_by_rank(files.read_csv_dataset(spark, out_dir, schema), offset, limit)
 
 
 def list_alert_top_changes_page(

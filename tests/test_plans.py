@@ -55,3 +55,11 @@ def test_jobs_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert split == base
+
+
+def test_one_shop_reports_scan_only_that_shop(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    name = spark.read.parquet(f"{folder}/shops.parquet").agg({"name": "min"}).first()[0]
+    built = reporting.build_reports(spark, folder, source=name)
+    assert f"EqualTo(source_name,{name})" in _plan(built.stored)
+    assert f"EqualTo(source_name,{name})" in _plan(built.runs)
