@@ -1,10 +1,11 @@
-"""Passages that repeat across documents: unit hashing with global grouping of digests.
+"""Passages that repeat across documents: hashing of word ranges with global grouping of digests.
 
-Lines are the usual unit, but copied passages start and end in the middle of lines.  Lines
-are therefore cut further into units of about seven words, at places that depend only on
-the words around them, so a passage is cut alike wherever it stands.  Words are compared
+Copied passages start and end in the middle of lines.  Texts are therefore cut into units of
+about seven words, at places that depend only on the words around them, so a passage is cut
+alike wherever it stands.  Consecutive units that together reach a minimum length form a
+range, and a range repeats only if all its words do, in the same order.  Words are compared
 after lower-casing A-Z and with any white space between them.  The document with the
-smallest doc_id keeps each unit; in other documents, runs of repeated units are removed.
+smallest doc_id keeps each range; in other documents it is removed.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.words import character_offsets, hash_runs, hash_words, mix
+from shelfwatch.llm.words import character_offsets, hash_ranges, hash_runs, hash_words
 from shelfwatch.llm.workspace import Workspace
 
 RADIUS = 3
 MIN_WORDS = 25  # whole units inside a repeated passage of 50 words cover at least half of it
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_UNITS = "doc_id bigint, digest bigint, again boolean, unit int, start int, end int, words int"
+_RANGES = "doc_id bigint, digest bigint, again boolean, first int, after int, start int, end int"
 
 
 def cut_units(words: np.ndarray) -> np.ndarray:
@@ -37,42 +37,48 @@ def cut_units(words: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(least) + RADIUS])
 
 
-def _digests(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    place = np.arange(words.size) - np.repeat(first, sizes)
-    powers = np.full(int(sizes.max()), _BASE, dtype=np.uint64)
-    powers[0] = 1
-    return mix(np.add.reduceat(words * np.multiply.accumulate(powers)[place], first))
+def unit_ranges(cuts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and word after the last of the shortest ranges of whole units with ``min_words`` words.
+
+    From every unit one range goes forward and one back, so together they cover any longer
+    run of units to both ends.  ``cuts`` are the first words of the units and the number of words.
+    """
+    places = np.arange(cuts.size)
+    forward = np.searchsorted(cuts, cuts + max(min_words, 1))
+    back = np.searchsorted(cuts, cuts - max(min_words, 1), side="right") - 1
+    pairs = np.concatenate([(places * cuts.size + forward)[forward < cuts.size], (back * cuts.size + places)[back >= 0]])
+    first, after = np.divmod(np.unique(pairs), cuts.size)
+    return cuts[first], cuts[after]
 
 
-def text_units(docs: DataFrame) -> DataFrame:
-    """Every unit of every document with its digest, number and code point span; ``again`` marks repeats in the document."""
+def text_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every range of every document with its digest, words and code point span; ``again`` marks repeats in the document."""
 
-    names = ["doc_id", "digest", "again", "unit", "start", "end", "words"]
+    names = ["doc_id", "digest", "again", "first", "after", "start", "end"]
 
-    def units_of(doc_id: int, text: str) -> tuple[np.ndarray, ...] | None:
+    def ranges_of(doc_id: int, text: str) -> tuple[np.ndarray, ...] | None:
         data = text.encode().lower()
         starts, ends, words = hash_words(data)
         if not words.size:
             return None
-        first = cut_units(words)
-        sizes = np.diff(np.append(first, words.size))
-        digests = _digests(words, first, sizes)
+        first, after = unit_ranges(np.append(cut_units(words), words.size), min_words)
+        digests = hash_ranges(words, first, after)
         again = np.ones(first.size, dtype=bool)
         again[np.unique(digests, return_index=True)[1]] = False
-        spans = [character_offsets(data, places) for places in (starts[first], ends[first + sizes - 1])]
-        numbers = [column.astype(np.int32) for column in (np.arange(first.size), *spans, sizes)]
+        spans = [character_offsets(data, places) for places in (starts[first], ends[after - 1])]
+        numbers = [column.astype(np.int32) for column in (first, after, *spans)]
         return np.full(first.size, doc_id), digests.view(np.int64), again, *numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = [units_of(i, text.as_py() or "") for i, text in zip(part.column(0).to_pylist(), part.column(1))]
+                found = [ranges_of(i, text.as_py() or "") for i, text in zip(part.column(0).to_pylist(), part.column(1))]
                 columns = [np.concatenate(column) for column in zip(*filter(None, found))]
                 if columns:
                     yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
 
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _UNITS)
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _RANGES)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -80,23 +86,28 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``kept_doc_id`` is the smallest document that keeps any part of it; for a repeat inside
     one document it is that document.  Rows with equal doc_id count as one document.  Null
-    and empty texts have no units, and rows without a doc_id are left alone.  Only ``doc_id``
+    and empty texts have no ranges, and rows without a doc_id are left alone.  Only ``doc_id``
     and ``text`` are read.
     """
-    units = text_units(docs)
-    keepers = units.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("any"))
+    ranges = text_ranges(docs, min_words)
+    keepers = ranges.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"), F.max("again").alias("any"))
     keepers = keepers.where("kept_doc_id < last OR any").select("digest", "kept_doc_id")
-    repeated = units.join(keepers, "digest").where("doc_id > kept_doc_id OR again").drop("digest", "again")
-    repeated = Workspace(docs).save(repeated.dropDuplicates(["doc_id", "unit"]))
-    order = F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
-    runs = repeated.withColumn("run", F.col("unit") - order).groupBy("doc_id", "run")
-    spans = runs.agg(
-        F.min("start").cast("long").alias("start"),
-        F.max("end").cast("long").alias("end"),
-        F.sum("words").alias("n_words"),
-        F.min("kept_doc_id").alias("kept_doc_id"),
+    repeated = ranges.join(keepers, "digest").where("doc_id > kept_doc_id OR again").drop("digest", "again")
+    repeated = Workspace(docs).save(repeated)
+    order = Window.partitionBy("doc_id").orderBy("first", "after")
+    reached = F.max("after").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = repeated.withColumn("apart", F.coalesce(F.col("first") > reached, F.lit(False)).cast("int"))
+    passages = apart.withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        passages.groupBy("doc_id", "passage")
+        .agg(
+            F.min("start").cast("long").alias("start"),
+            F.max("end").cast("long").alias("end"),
+            (F.max("after") - F.min("first")).cast("long").alias("n_words"),
+            F.min("kept_doc_id").alias("kept_doc_id"),
+        )
+        .drop("passage")
     )
-    return spans.where(F.col("n_words") >= min_words).drop("run")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -78,6 +78,13 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def hash_ranges(words: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of the word hashes from each of ``first`` up to, but not including, its place in ``after``."""
+    sums = np.zeros(words.size + 1, dtype=np.uint64)
+    np.cumsum(words * _power_table(_BASE, words.size)[: words.size], out=sums[1:])
+    return mix((sums[after] - sums[first]) * _power_table(_INVERSE, words.size)[first])
+
+
 def shingles(text: str | None, length: int) -> np.ndarray:
     """Sorted distinct hashes of a text's word runs, A-Z lower-cased; empty without words."""
     ordered = np.sort(hash_runs(hash_words((text or "").encode().lower())[2], length))

@@ -29,6 +29,7 @@ from shelfwatch.llm import (
     toxicity,
 )
 from shelfwatch.llm.tokens import default_vocabulary
+from shelfwatch.llm.words import hash_words
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, digest string"
 SYLLABLES = "ba ce di fo gu la me ni po ru sa te vi zo".split()
@@ -103,6 +104,15 @@ def test_repeated_passage_stays_in_its_first_document_only(spark, texts):
         assert 25 <= removed <= 71 and cleaned[i].n_chars == len(cleaned[i].text)
 
 
+def test_phrases_from_different_documents_are_no_passage(spark):
+    rng = random.Random(6)
+    words = prose(rng, 60).replace(".\n", "").split()
+    cuts = [*substring_dedup.cut_units(hash_words(" ".join(words).encode())[2]), len(words)]
+    phrases = [" ".join(words[max(a - 5, 0) : b + 5]) for a, b in zip(cuts, cuts[1:])]
+    docs = documents(spark, [*[f"{prose(rng, 30)} {phrase} {prose(rng, 30)}" for phrase in phrases], " ".join(words)])
+    assert substring_dedup.repeated_passages(docs).where(f"doc_id = {len(phrases)}").count() == 0
+
+
 def test_encoding_equals_the_tokenizer_and_streams_with_bounded_lookahead(spark, texts):
     path = default_vocabulary("word_bpe_49k.json")
     known = Tokenizer.from_file(path)
