@@ -1,11 +1,12 @@
-"""Passages that repeat across documents: hashing of word ranges with global grouping of digests.
-
-Copied passages start and end in the middle of lines.  Texts are therefore cut into units of
-about seven words, at places that depend only on the words around them, so a passage is cut
-alike wherever it stands.  Consecutive units that together reach a minimum length form a
-range, and a range repeats only if all its words do, in the same order.  Words are compared
-after lower-casing A-Z and with any white space between them.  The document with the
-smallest doc_id keeps each range; in other documents it is removed.
+"""Lines and passages that repeat across documents: hashing of word ranges with global grouping of digests.
+
+Every whole line is a range of words, however short.  Copied passages also start and end in
+the middle of lines.  Texts are therefore cut into units of about seven words as well, at
+places that depend only on the words around them, so a passage is cut alike wherever it
+stands.  Consecutive units that together reach a minimum length form a range too.  A range
+repeats only if all its words do, in the same order.  Words are compared after lower-casing
+A-Z and with any white space between them.  The document with the smallest doc_id keeps each
+range; in other documents it is removed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from shelfwatch.llm.workspace import Workspace
 RADIUS = 3
 MIN_WORDS = 25  # whole units inside a repeated passage of 50 words cover at least half of it
 
+_LINE = np.uint64(0x9E3779B97F4A7C15)  # tells digests of lines from those of other ranges
 _RANGES = "doc_id bigint, digest bigint, again boolean, first int, after int, start int, end int"
 
 
@@ -51,6 +53,15 @@ def unit_ranges(cuts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarra
     return cuts[first], cuts[after]
 
 
+def line_ranges(data: bytes, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First word, word after the last, and byte span with its line break, of every line that has words."""
+    breaks = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 10) + 1
+    line = np.searchsorted(breaks, starts, side="right")
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    edges = np.concatenate([[0], breaks, [len(data)]])
+    return first, np.append(first[1:], starts.size), edges[line[first]], edges[line[first] + 1]
+
+
 def text_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every range of every document with its digest, words and code point span; ``again`` marks repeats in the document."""
 
@@ -62,12 +73,14 @@ def text_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         if not words.size:
             return None
         first, after = unit_ranges(np.append(cut_units(words), words.size), min_words)
-        digests = hash_ranges(words, first, after)
-        again = np.ones(first.size, dtype=bool)
+        lines = line_ranges(data, starts)
+        digests = np.concatenate([hash_ranges(words, first, after), hash_ranges(words, *lines[:2]) ^ _LINE])
+        columns = [np.concatenate(pair) for pair in zip((first, after, starts[first], ends[after - 1]), lines)]
+        again = np.ones(digests.size, dtype=bool)
         again[np.unique(digests, return_index=True)[1]] = False
-        spans = [character_offsets(data, places) for places in (starts[first], ends[after - 1])]
-        numbers = [column.astype(np.int32) for column in (first, after, *spans)]
-        return np.full(first.size, doc_id), digests.view(np.int64), again, *numbers
+        columns[2:] = [character_offsets(data, places) for places in columns[2:]]
+        numbers = [column.astype(np.int32) for column in columns]
+        return np.full(digests.size, doc_id), digests.view(np.int64), again, *numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,6 +97,8 @@ def text_ranges(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage to remove: doc_id, start, end (code points of the original text), n_words, kept_doc_id.
 
+    These are whole lines of any length, with their line break, and other passages from
+    ``min_words`` words on; those that touch or overlap make one row.
     ``kept_doc_id`` is the smallest document that keeps any part of it; for a repeat inside
     one document it is that document.  Rows with equal doc_id count as one document.  Null
     and empty texts have no ranges, and rows without a doc_id are left alone.  Only ``doc_id``

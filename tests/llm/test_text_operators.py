@@ -98,12 +98,23 @@ def test_repeated_passage_stays_in_its_first_document_only(spark, texts):
     cleaned = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
     assert len(cleaned) == len(texts)
     first, second, third = range(len(ODD) + 14, len(ODD) + 17)
-    assert cleaned[first].text == texts[first]
+    known, kept = set(), {}
+    for i, text in enumerate(texts[: first + 1]):
+        lines = [(re.findall(r"[^\x20\x09-\x0D]+", line.lower()), line) for line in re.findall(r"[^\n]*\n|[^\n]+", text or "")]
+        kept[i] = "".join(line for words, line in lines if not words or (tuple(words) not in known and not known.add(tuple(words))))
+    assert cleaned[first].text == kept[first]
     for i in (second, third):
         removed = len(texts[i].split()) - len(cleaned[i].text.split())
         assert 25 <= removed <= 71 and cleaned[i].n_chars == len(cleaned[i].text)
 
 
+def test_short_lines_stay_in_their_first_place_only(spark):
+    texts = ["Größe one\nRead  more here\nend", "é two\n read MORE here \nlast\nlast", "read more here", "we read more here now\n\nmore"]
+    docs = documents(spark, texts)
+    cleaned = {r.doc_id: r.text for r in substring_dedup.remove_repeats(docs).collect()}
+    assert cleaned == {0: texts[0], 1: "é two\nlast\n", 2: "", 3: texts[3]}
+
+
 def test_phrases_from_different_documents_are_no_passage(spark):
     rng = random.Random(6)
     words = prose(rng, 60).replace(".\n", "").split()
