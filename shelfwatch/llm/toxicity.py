@@ -84,20 +84,20 @@ def significant_terms(texts: DataFrame, prior: float = 0.5, least_ratio: float =
 
 
 class _Weights(dict):
-    """Word scores, looked up once per distinct word: the word's own weight, else its longest known stem's."""
+    """Word scores in any case, looked up once per distinct word: the word's own weight, else its longest known stem's."""
 
     def __init__(self, model: Model):
         super().__init__()
         self.model = model
 
     def __missing__(self, word: str) -> float:
-        known = self.model.weights
-        found = known.get(word, 0.0)
+        known, lower = self.model.weights, word.lower()
+        found = known.get(lower, 0.0)
         for size in sorted(STEMS, reverse=True):
             if found:
                 break
-            if len(word) > size:
-                found = known.get(word[:size] + "*", 0.0)
+            if len(lower) > size:
+                found = known.get(lower[:size] + "*", 0.0)
         if len(self) >= MEMO_WORDS:
             self.clear()
         self[word] = found
@@ -132,7 +132,7 @@ def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[tuple[i
 def find_passages(text: str, weights: _Weights) -> tuple[int, float, list[tuple[int, int, float]]]:
     """Words, log of the expected number of clean passages as strong, and every significant passage (character span, score)."""
     model = weights.model
-    values = np.fromiter(map(weights.__getitem__, _TERM.findall(text.lower())), dtype=np.float64)
+    values = np.fromiter(map(weights.__getitem__, _TERM.findall(text)), dtype=np.float64)
     places = np.flatnonzero(values)
     base = math.log(model.scale * max(values.size, 1))
     if not places.size:
@@ -141,8 +141,6 @@ def find_passages(text: str, weights: _Weights) -> tuple[int, float, list[tuple[
     found = [s for s in segments if base - model.rate * s[2] < 0] or [max(segments, key=lambda s: s[2])]
     log_e = base - model.rate * sum(s[2] for s in found)
     spans = [m.span() for m in _TERM.finditer(text)]
-    if len(spans) != values.size:  # lower-casing changed the number of words
-        return values.size, log_e, []
     return values.size, log_e, [(spans[a][0], spans[b][1], score) for a, b, score in found]
 
 

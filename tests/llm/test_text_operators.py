@@ -214,6 +214,13 @@ def test_toxicity_of_unseen_documents(spark):
     assert all(r.score < 0.5 for r in toxicity.score(docs, empty).collect())
 
 
+def test_toxic_passage_beside_a_letter_that_grows_in_lower_case():
+    model = toxicity.Model({"grubface": 9.0, "snotling": 9.0}, 0.01, 1.0, 1.0)
+    text = "İstanbul İzmir GRUBFACE and Snotling İ"
+    n_words, _, passages = toxicity.find_passages(text, toxicity._Weights(model))
+    assert n_words == 6 and [text[a:b] for a, b, _ in passages] == ["GRUBFACE and Snotling"]
+
+
 def test_language_mixture(spark):
     rng = random.Random(4)
     words = {"aa": "kwo zuk wuz okk kuzo", "bb": "lia eal nia lael aine"}
