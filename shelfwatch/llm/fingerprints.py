@@ -4,6 +4,8 @@ Prefix sums of a text's characters times powers of a base, modulo two primes, gi
 of any span in constant time.  They compare spans for equality and find longest common
 extensions by binary search.  A fingerprint is the hash of the whole text followed by the
 smallest span hashes, so equal texts have equal fingerprints and similar texts share spans.
+A span of up to ``SPAN`` characters ends at every character; those at the start are shorter,
+so even texts of a few characters share spans if they begin alike.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from shelfwatch.llm.words import mix
 
 PRIMES = (2_147_483_629, 2_147_483_587)
 BASE = 1_000_003
-SPAN = 24
+SPAN = 8
 KEPT = 64
 
 _powers: dict[tuple[int, int], np.ndarray] = {}
@@ -45,8 +47,8 @@ class PrefixHashes:
             np.cumsum(codes * _power_table(BASE, prime, codes.size)[: codes.size] % np.uint64(prime), out=sums[1:])
             self.sums.append(sums)
 
-    def spans(self, starts: np.ndarray, length: int, which: int = 0) -> np.ndarray:
-        """The hash modulo one prime of each span of ``length`` characters."""
+    def spans(self, starts: np.ndarray, length: int | np.ndarray, which: int = 0) -> np.ndarray:
+        """The hash modulo one prime of each span of ``length`` characters, one length for all or one for each."""
         prime, sums = self.primes[which], self.sums[which]
         inverse = _power_table(pow(BASE, -1, prime), prime, self.size + 1)
         return (sums[starts + length] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime)
@@ -68,10 +70,11 @@ def fingerprint(text: str) -> str:
     """16 hex digits for the whole text, then 8 for each of its smallest distinct span hashes."""
     hashes = PrefixHashes(text)
     whole = "".join(f"{part:08x}" for part in hashes.span(0, hashes.size))
-    length = min(SPAN, hashes.size)
-    if not length:
+    if not hashes.size:
         return whole
-    mixed = mix(hashes.spans(np.arange(hashes.size - length + 1), length)) >> np.uint64(32)
+    ends = np.arange(1, hashes.size + 1)
+    lengths = np.minimum(ends, SPAN)
+    mixed = mix(hashes.spans(ends - lengths, lengths)) >> np.uint64(32)
     if mixed.size > 8 * KEPT:  # repeated spans may leave too few distinct ones, then all are sorted
         least = np.unique(np.partition(mixed, 4 * KEPT)[: 4 * KEPT])
         mixed = least if least.size >= KEPT else mixed

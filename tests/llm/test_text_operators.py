@@ -243,6 +243,13 @@ def test_fingerprints(spark, texts):
     assert same == 1.0 > near > 0.4 > 0.2 > far
 
 
+def test_short_texts_that_begin_alike_share_spans(spark):
+    texts = [("ab", "ax"), ("a small red box", "a small blue hat"), ("twenty-one characters", "twenty-one of the rest"), ("abc", "xyz")]
+    pairs = spark.createDataFrame([tuple(map(fingerprints.fingerprint, pair)) for pair in texts], "a string, b string")
+    *alike, apart = [r[0] for r in pairs.select(fingerprints.likeness(pairs.a, pairs.b)).collect()]
+    assert all(0.3 < value < 1 for value in alike) and apart == 0
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, [])
     assert quality.judge(docs).count() == ngram_join.link_documents(docs).count() == substring_dedup.repeated_passages(docs).count() == 0
