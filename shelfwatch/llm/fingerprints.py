@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfwatch.llm.words import mix
 
@@ -54,7 +55,11 @@ class PrefixHashes:
         return (sums[starts + length] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime)
 
     def span(self, start: int, length: int) -> tuple[int, ...]:
-        return tuple(int(self.spans(np.array([start]), length, k)[0]) for k in range(len(self.primes)))
+        """The hash of one span modulo every prime."""
+        return tuple(
+            (int(sums[start + length]) - int(sums[start])) % prime * pow(BASE, -start, prime) % prime
+            for prime, sums in zip(self.primes, self.sums)
+        )
 
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """How many characters the texts share from these offsets on."""
@@ -66,9 +71,9 @@ class PrefixHashes:
         return low
 
 
-def fingerprint(text: str) -> str:
+def fingerprint(text: str | PrefixHashes) -> str:
     """16 hex digits for the whole text, then 8 for each of its smallest distinct span hashes."""
-    hashes = PrefixHashes(text)
+    hashes = PrefixHashes(text) if isinstance(text, str) else text
     whole = "".join(f"{part:08x}" for part in hashes.span(0, hashes.size))
     if not hashes.size:
         return whole
@@ -81,33 +86,41 @@ def fingerprint(text: str) -> str:
     return whole + np.unique(mixed)[:KEPT].astype(">u4").tobytes().hex()
 
 
-def add_fingerprints(docs: DataFrame, names: Mapping[str, str]) -> DataFrame:
+def add_fingerprints(docs: DataFrame, names: Mapping[str, str], starts: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """Replace each text column of ``names`` by its fingerprint, under the name given; null counts as the empty text.
 
+    ``starts`` names further columns, each for two of the text columns: how many characters
+    these share from the start.
     A text that the row before has in any of these columns is not fingerprinted again.
     """
     others = [c for c in docs.columns if c not in names]
     selected = docs.select(*[F.col(f"`{c}`") for c in others], *[F.col(f"`{text}`").alias(name) for text, name in names.items()])
 
-    width = len(names)
+    width, places = len(names), list(names)
+    pairs = [(places.index(one), places.index(other)) for one, other in (starts or {}).values()]
+    schema = StructType([*selected.schema.fields, *[StructField(name, LongType()) for name in starts or {}]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: dict[str, str] = {}
+        before: dict[str, tuple[PrefixHashes, str]] = {}
         for batch in batches:
             prints: list[list[str]] = [[] for _ in range(width)]
+            shared: list[list[int]] = [[] for _ in pairs]
             for row in zip(*batch.columns[len(others) :]):
                 texts = [value.as_py() or "" for value in row]
-                known: dict[str, str] = {}
+                known: dict[str, tuple[PrefixHashes, str]] = {}
                 for text in texts:
                     if text not in known:
-                        known[text] = before[text] if text in before else fingerprint(text)
+                        hashes = None if text in before else PrefixHashes(text)
+                        known[text] = before[text] if hashes is None else (hashes, fingerprint(hashes))
                 for column, text in zip(prints, texts):
-                    column.append(known[text])
+                    column.append(known[text][1])
+                for column, (one, other) in zip(shared, pairs):
+                    column.append(known[texts[one]][0].common_extension(0, known[texts[other]][0], 0))
                 before = known
-            arrays = [pa.array(column, pa.string()) for column in prints]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(others)], *arrays], batch.schema.names)
+            arrays = [pa.array(column, pa.string()) for column in prints] + [pa.array(column, pa.int64()) for column in shared]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(others)], *arrays], schema.names)
 
-    return selected.mapInArrow(run, selected.schema)
+    return selected.mapInArrow(run, schema)
 
 
 def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
