@@ -3,7 +3,8 @@
 Training counts the trigrams of each known language over all its documents in tables of
 fixed size.  For a text, every word has a likelihood under each language.
 Expectation-maximisation finds the shares of the languages that explain the words best.
-Further languages are accepted only if they raise the likelihood by more than a penalty.
+Further languages are tried one by one, largest share first, and each is accepted only if it
+raises the likelihood by more than a penalty.
 """
 
 from __future__ import annotations
@@ -90,13 +91,18 @@ def mixture(text: str, model: Model) -> np.ndarray | None:
             break
     penalty = np.log(len(words) + 1)
     alone = (words - best).sum(axis=0)
-    used = shares > 0.02
-    if np.log(likelihood @ shares).sum() - alone.max() < penalty * max(1, used.sum() - 1):
-        chosen = np.zeros_like(shares)
-        chosen[alone.argmax()] = 1.0
-        return chosen
-    shares = np.where(used, shares, 0.0)
-    return shares / shares.sum()
+    order = [k for k in np.argsort(-shares) if shares[k] > 0]
+    chosen, reached = order[:1], alone[order[0]]
+    for k in order[1:]:
+        trial = [*chosen, k]
+        value = np.logaddexp.reduce((words - best)[:, trial] + np.log(shares[trial] / shares[trial].sum()), axis=1).sum()
+        if value - reached > penalty:
+            chosen, reached = trial, value
+    if len(chosen) == 1:
+        chosen = [alone.argmax()]
+    found = np.zeros_like(shares)
+    found[chosen] = shares[chosen] if len(chosen) > 1 else 1.0
+    return found / found.sum()
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

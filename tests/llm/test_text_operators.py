@@ -230,6 +230,9 @@ def test_language_mixture(spark):
     rows = {r.doc_id: r for r in language.identify(documents(spark, [texts[5][0], texts[25][0], mixed, "12 !", None]), model).collect()}
     assert [rows[i].lang_pred for i in (0, 1, 3, 4)] == ["aa", "bb", "und", "und"]
     assert sorted(rows[2].languages) == ["aa", "bb"] and rows[2].score < 0.7
+    long = " ".join(rng.choices(words["aa"].split(), k=20_000))
+    shares = [language.mixture(text, model) for text in (long, f"{long} {' '.join(rng.choices(words['bb'].split(), k=300))}")]
+    assert shares[0].tolist() == [1, 0] and 0.01 < shares[1][1] < 0.02
 
 
 def test_fingerprints(spark, texts):
