@@ -20,7 +20,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
     "auf das den der des die ein eine für im ist mit nicht und von zu "
@@ -31,25 +32,40 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A share, ``measure`` / ``base``, that a kept document holds within ``least`` and ``most``."""
+    """A share, ``measure`` / ``base``, that a kept document holds within ``least`` and ``most``.
+
+    With ``languages``, texts known to be in another language are not held to it.
+    """
 
     name: str
     measure: str
     base: str
     least: float = 0.0
     most: float = float("inf")
+    languages: tuple[str, ...] = ()
 
-    def broken(self) -> Column:
+    def broken(self, lang: Column) -> Column:
         part, whole = F.col(self.measure), F.col(self.base)
         low = part < whole * self.least if self.least > 0 else F.lit(False)
-        return low | (part > whole * self.most) if self.most != float("inf") else low
+        broken = low | (part > whole * self.most) if self.most != float("inf") else low
+        return broken & F.coalesce(_main_tag(lang).isin(*self.languages), F.lit(True)) if self.languages else broken
+
+
+def _main_tag(lang: Column) -> Column:
+    """``en`` for ``en``, ``EN`` and ``en-GB``; null if the language is not known."""
+    tag = F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0))
+    return F.when(~tag.isin("", "und"), tag)
+
+
+def _language(docs: DataFrame) -> Column:
+    return F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
 
 
 RULES: tuple[Rule, ...] = (
     Rule("word length", "word_chars", "n_words", least=2.0, most=25.0),
     Rule("symbols", "n_symbols", "n_words", most=0.2),
     Rule("exclamations", "n_exclamations", "n_words", most=0.5),
-    Rule("stop words", "n_stop_words", "n_words", least=0.03),
+    Rule("stop words", "n_stop_words", "n_words", least=0.03, languages=STOP_WORD_LANGUAGES),
     Rule("repeated lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
@@ -122,18 +138,18 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
     ``base_failed`` holds for texts under 20 words and for those with over 30% of their
     words in repeated windows; such documents are not kept whatever the rules say.  Null
     and empty texts have no words and fail.  Repeated rows are judged one by one; an empty
-    table gives an empty result.  Only the measured text and ``doc_id`` are read, so other
-    columns may have any name.
+    table gives an empty result.  Only the measured text, ``doc_id`` and, if there is one,
+    ``lang`` are read, so other columns may have any name.
     """
-    measured = measure(docs.select("doc_id", F.col(text).alias("_text")), "_text").drop("_text")
-    broken = F.array_compact(F.array(*[F.when(rule.broken(), F.lit(rule.name)) for rule in rules]))
-    judged = measured.select("*", _base_failed().alias("base_failed"), broken.alias("broken_rules"))
+    measured = measure(docs.select("doc_id", F.col(text).alias("_text"), _language(docs).alias("_lang")), "_text")
+    broken = F.array_compact(F.array(*[F.when(rule.broken(F.col("_lang")), F.lit(rule.name)) for rule in rules]))
+    judged = measured.select("*", _base_failed().alias("base_failed"), broken.alias("broken_rules")).drop("_text", "_lang")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The documents that ``judge`` keeps, with their columns unchanged."""
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row")
-    carried = docs.select(row, F.col("text").alias("_text"))
-    failed = reduce(Column.__or__, [rule.broken() for rule in rules], _base_failed())
+    carried = docs.select(row, F.col("text").alias("_text"), _language(docs).alias("_lang"))
+    failed = reduce(Column.__or__, [rule.broken(F.col("_lang")) for rule in rules], _base_failed())
     return measure(carried, "_text").where(~failed).select("_row.*")

@@ -71,6 +71,14 @@ def test_quality_measures_equal_brute_force(spark, texts):
         assert row.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
 
 
+def test_stop_words_are_asked_only_of_their_languages(spark):
+    text = "Wczoraj wieczorem długo szukaliśmy starej mapy miasta, ponieważ nasza babcia chciała pokazać wnukom ulicę, przy której dawniej mieszkała razem ze swoimi rodzicami."
+    docs = spark.createDataFrame([(k, text, lang) for k, lang in enumerate(["pl", "pl-PL", "en", "EN-gb", None])], "doc_id int, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality.judge(docs).collect()} == {0: True, 1: True, 2: False, 3: False, 4: False}
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {0, 1}
+    assert quality.judge(docs.drop("lang")).where("kept").count() == 0
+
+
 def test_links_equal_brute_force(spark, texts):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
