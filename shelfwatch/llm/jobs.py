@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm import (
     bpe,
+    centroid_clustering,
     language,
     length_histogram,
     ngram_join,
@@ -14,10 +15,12 @@ from shelfwatch.llm import (
     quality,
     sharding,
     substring_dedup,
+    token_store,
     toxicity,
+    vector_codes,
 )
 from shelfwatch.llm.tokens import default_vocabulary
-from shelfwatch.session import checkpoint_dir
+from shelfwatch.session import checkpoint_dir, fresh_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -94,3 +97,20 @@ def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals of the corpus for every context limit at which they change."""
     docs = read_table(spark, tables_dir, "documents")
     return length_histogram.histogram(length_histogram.token_counts(docs, default_vocabulary("byte_bpe_50k.json")))
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the word-level BPE ids of every document, each closed by id 1, and read back where they lie and their checksums."""
+    path = out_dir or fresh_dir(spark, "token_ids")
+    token_store.write(read_table(spark, tables_dir, "documents"), default_vocabulary("word_bpe_49k.json"), 1, path)
+    return token_store.documents(spark, path)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every complete embedding as a code of 16 codebook entries, with what the code loses."""
+    return vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every complete embedding, among 40."""
+    return centroid_clustering.cluster(read_table(spark, tables_dir, "embeddings"))
