@@ -135,12 +135,9 @@ def documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for segment in batch.to_pylist():
                 codes, lengths = Codes(segment["levels"]), np.array(segment["lengths"], dtype=np.int64)
-                starts, checks = np.cumsum(lengths) - lengths, []
-                for first, after in zip(starts.tolist(), (starts + lengths).tolist()):
-                    check = 0
-                    for place in range(first, after, READ_AT_ONCE):
-                        check = zlib.crc32(codes[np.arange(place, min(after, place + READ_AT_ONCE))].astype("<u4").tobytes(), check)
-                    checks.append(check)
+                blocks = (np.arange(place, min(lengths.sum(), place + READ_AT_ONCE)) for place in range(0, lengths.sum(), READ_AT_ONCE))
+                ids, starts = np.concatenate([codes[places] for places in blocks]).astype("<u4"), np.cumsum(lengths) - lengths
+                checks = [zlib.crc32(ids[first:after]) for first, after in zip(starts.tolist(), (starts + lengths).tolist())]
                 columns = [segment["doc_ids"], starts + segment["start"], lengths, checks]
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 

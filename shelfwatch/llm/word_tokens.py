@@ -21,8 +21,9 @@ END = "\x00"
 
 # Latin letters, digits and general punctuation.  The tokenizer only lower-cases these.
 _PLAIN = re.compile("[\x01-\x1b\x20-±´-¸º»¿-ɏ‐-‧‰-⁞€]*")
-# What is split off the letters around it: a contraction, a digit, or a run of signs.
-_APART = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|\d|(?:[^\w\s{END}]|_)+")
+# What is split off the letters around it: a digit, a contraction, or a run of signs.
+_LETTERS = "a-zªµºß-öø-ʯⱥⱦ"
+_APART = re.compile(rf"[^{_LETTERS}{END}](?:(?<=[0-9])|(?<=')(?:s|t|re|ve|m|ll|d)|[^{_LETTERS}0-9{END}]*)")
 
 _encoders: dict[str, WordEncoder] = {}
 
