@@ -21,11 +21,12 @@ work on thousands of near copies in proportion to their number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import connect
@@ -37,6 +38,7 @@ WORDS = 5
 TYPICAL = 16
 COUNTERS = 1 << 18
 CHUNK = 1 << 12
+BAND = 1.1
 
 _SETS = "doc_id bigint, n_shingles bigint, set bigint, check bigint"
 
@@ -174,6 +176,29 @@ def _stars(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     return sized.where(_sizes_fit(percent) & enough).select("a", "b")
 
 
+def _band(size: Column) -> Column:
+    """A number for sizes that differ by about a tenth at most."""
+    return F.floor(F.log(size) / math.log(BAND)).cast("int")
+
+
+def _lookups(placed: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
+    """Rows (token, band, set, size, own): what to look up for each set among groups with members of each fitting size band.
+
+    Of the m shingles that a set has in common with any other group, it shares at least c with a member
+    that it links to.  One of any m - c + 1 of them is therefore enough, and those in the
+    fewest groups are taken.
+    """
+    order = Window.partitionBy("set").orderBy("groups", "token")
+    ranked = placed.join(spread, "token").withColumn("place", F.row_number().over(order))
+    ranked = ranked.withColumn("several", F.count("*").over(Window.partitionBy("set")))
+    smallest, largest = F.ceil(percent * F.col("size") / 100), F.floor(100 * F.col("size") / percent)
+    bands = ranked.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
+    low = F.greatest(smallest, F.floor(F.pow(F.lit(BAND), F.col("band"))))
+    high = F.least(largest, F.ceil(F.pow(F.lit(BAND), F.col("band") + 1)))
+    needed = F.least(_least_shared(percent, F.col("size"), low), _least_shared(percent, F.col("size"), high))
+    return bands.where(F.col("place") <= F.col("several") - F.ceil(needed) + 1).select("token", "band", "set", "size", F.col("group").alias("own"))
+
+
 def _open_groups(shared: DataFrame, groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Rows (a, size_a, own, group): sets, their own group and another one whose union of rare shingles overlaps enough.
 
@@ -181,22 +206,23 @@ def _open_groups(shared: DataFrame, groups: DataFrame, percent: int, work: Works
     with the larger one's union, if any member can have a fitting size.
     """
     extent = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
-    placed = work.save(shared.join(groups.join(extent, "group"), "set"))
-    matrix = placed.select("token", "group", "members", "low", "high").distinct()
-    several = matrix.groupBy("token").count().where("count > 1").select("token")
-    queries = placed.join(several, "token").select(
-        "token", "set", "size", F.col("group").alias("own"), F.col("members").alias("own_members")
-    )
+    placed = work.save(shared.join(groups, "set"))
+    matrix = placed.select("token", "group").distinct()
+    spread = work.save(matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1"))
+    banded = placed.join(spread, "token", "left_semi").select("token", _band(F.col("size")).alias("band"), "group").distinct()
+    found = _lookups(placed, spread, percent).join(banded, ["token", "band"]).where(F.col("own") != F.col("group"))
+    pairs = found.select("set", "size", "own", "group").distinct()
+    sizes = extent.select(F.col("group").alias("own"), F.col("members").alias("own_members"))
+    pairs = pairs.join(extent, "group").join(sizes, "own").where("struct(own_members, own) < struct(members, `group`)")
 
     # The least number needed is smallest at one end of the sizes that a linked member can have.
     low = F.greatest(F.col("low"), F.ceil(percent * F.col("size") / 100))
     high = F.least(F.col("high"), F.floor(100 * F.col("size") / percent))
     needed = F.least(_least_shared(percent, F.col("size"), low), _least_shared(percent, F.col("size"), high))
-    smaller = F.struct("own_members", "own") < F.struct(F.col("members").alias("own_members"), F.col("group").alias("own"))
-    matched = queries.join(matrix, (queries["token"] == matrix["token"]) & smaller & (low <= high))
-    overlap = matched.groupBy("set", "size", "own", "group", "low", "high").count()
+    asked = pairs.join(placed.select("token", "set"), "set").join(matrix, ["token", "group"], "left_semi")
+    overlap = asked.groupBy("set", "size", "own", "group", "low", "high").count()
     near = work.save(overlap.where(F.col("count") >= needed).select(F.col("set").alias("a"), F.col("size").alias("size_a"), "own", "group"))
-    work.drop(placed)
+    work.drop(placed, spread)
     return near
 
 
@@ -293,6 +319,7 @@ def keep_one(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> Dat
 
     Of rows with equal doc_id one stays.  Rows without a doc_id cannot be told apart, so all of them stay.
     """
-    first = link_documents(docs, percent, words).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    kept = docs.join(first, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id IS NULL"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    first = link_documents(docs, percent, words).where("doc_id = component_id").select("doc_id").distinct()
+    kept = rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(rows.where("doc_id IS NULL")).select("row.*")
