@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from shelfwatch.schemas import MONEY, PERCENT
 
@@ -22,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def effective_price(sale: Column | str, listed: Column | str) -> Column:
     """The sale price when present (even zero or above list), else the listed price."""
-    return F.coalesce(_col(sale), _col(listed)).cast(MONEY)
+    return F.coalesce(_col(sale), _col(listed))
 
 
 def is_discounted(sale: Column | str, listed: Column | str) -> Column:
@@ -36,32 +37,32 @@ def availability_group(availability: Column | str) -> Column:
     return F.when(a == "in_stock", F.lit("available")).when(a == "out_of_stock", F.lit("unavailable")).otherwise(F.lit("unknown"))
 
 
-def _cents(c: Column) -> Column:
-    return (c * 100).cast("long")
-
-
-def absolute_difference(current: Column | str, previous: Column | str) -> Column:
+def absolute_difference(current: Column | str, previous: Column | str, money: DecimalType = MONEY) -> Column:
     """Unsigned difference of two money values."""
-    return F.abs(_col(current) - _col(previous)).cast(MONEY)
+    return F.abs(_col(current) - _col(previous)).cast(money)
 
 
-def percentage_difference(current: Column | str, previous: Column | str) -> Column:
-    """|current - previous| / previous * 100, exactly rounded half up to 2 places; null for a zero previous."""
-    diff = F.abs(_cents(_col(current)) - _cents(_col(previous)))
-    return _half_up_ratio(diff * 100, _cents(_col(previous)), 2).cast(PERCENT)
+def percentage_difference(current: Column | str, previous: Column | str, percent: DecimalType = PERCENT) -> Column:
+    """|current - previous| / previous * 100, exactly rounded half up to 2 places; null for a zero previous.
+
+    Prices with more digits than MONEY need a wider ``percent``, and are then computed with wider numbers.
+    """
+    whole = "long" if percent == PERCENT else "decimal(38,0)"
+    now, before = ((_col(price) * 100).cast(whole) for price in (current, previous))
+    return _half_up_ratio(F.abs(now - before) * 100, before, 2, whole).cast(percent)
 
 
-def _half_up_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+def _half_up_ratio(numerator: Column, denominator: Column, places: int, whole: str = "long") -> Column:
     """Integer numerator / denominator rounded half up (away from zero) to ``places``.
 
-    Computed as floor((2*|n|*10^places + |d|) / (2*|d|)) on longs, so it is exact;
-    null for a zero denominator.
+    Computed as floor((2*|n|*10^places + |d|) / (2*|d|)) on whole numbers of type ``whole``, so it is
+    exact; null for a zero denominator.
     """
     scale = 10**places
-    a, b = F.abs(numerator).cast("long"), F.abs(denominator).cast("long")
+    a, b = F.abs(numerator).cast(whole), F.abs(denominator).cast(whole)
     x = a * (2 * scale) + b
-    y = F.when(b != 0, b * 2).otherwise(F.lit(1).cast("long"))
-    units = ((x - x % y).cast("decimal(38,0)") / y.cast("decimal(38,0)")).cast("long")
+    y = F.when(b != 0, b * 2).otherwise(F.lit(1).cast(whole))
+    units = ((x - x % y).cast("decimal(38,0)") / y.cast("decimal(38,0)")).cast(whole)
     signed = F.when((numerator < 0) != (denominator < 0), -units).otherwise(units)
     return F.when(b != 0, (signed.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal(38,{places})"))
 

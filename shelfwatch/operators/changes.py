@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from shelfwatch.functions.money import absolute_difference, effective_price, percentage_difference
 from shelfwatch.operators.ledger import SUCCEEDED, previous_successful_run
 from shelfwatch.operators.ranking import top_n
 from shelfwatch.operators.snapshots import latest_row_per, successful_snapshots
+from shelfwatch.schemas import MONEY, PERCENT
 
 EVENT_COLUMNS = [
     "current_snapshot_id",
@@ -100,6 +102,9 @@ def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFram
     snapshot id and changed_at is the current snapshot's scraped_at.
     """
     joined = _paired_with_previous(snapshots, ledger, runs)
+    # Snapshots with room for larger prices give events with as much room.
+    price = joined.schema["current_price"].dataType
+    percent = PERCENT if price == MONEY else DecimalType(38, 2)
     # One condition, not two conjuncts, so the currency test stays out of the join keys: the
     # previous side is already hash-partitioned on (shop, run, product) by its de-duplication
     # and meets the current side without a second shuffle.
@@ -117,8 +122,8 @@ def detect_price_changes(snapshots: DataFrame, ledger: DataFrame, runs: DataFram
         "currency",
         "previous_price",
         "current_price",
-        absolute_difference("current_price", "previous_price").alias("absolute_difference"),
-        percentage_difference("current_price", "previous_price").alias("percentage_difference"),
+        absolute_difference("current_price", "previous_price", price).alias("absolute_difference"),
+        percentage_difference("current_price", "previous_price", percent).alias("percentage_difference"),
         F.col("scraped_at").alias("changed_at"),
     )
 

@@ -24,6 +24,8 @@ LAYOUT_A = "site_a"
 LAYOUT_B = "site_b"
 KNOWN_LAYOUTS = [LAYOUT_A, LAYOUT_B]
 
+UNREADABLE = "unreadable page"
+
 RAW_COLUMNS = [
     "external_id",
     "product_name",
@@ -262,6 +264,7 @@ def linked_details(cards: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("requested_url").alias("_link"),
         F.col("page_id").alias("detail_page_id"),
         F.col("status_code").alias("detail_status"),
+        F.col("parse_error").alias("detail_parse_error"),
     )
     linked = with_resolved_url(cards, "_link", "product_url", "product_url_base")
     return linked.join(details, ["scrape_run_id", "_link"], "left")
@@ -308,7 +311,7 @@ def check_page_structure(parsed: DataFrame, pagination: DataFrame, cards: DataFr
     """
     a_listings = _listings(parsed).join(pagination.select("page_id", "page_index"), "page_id", "inner")
     b_listings = layout_b_listings(parsed).withColumn("page_index", F.lit(0))
-    listing_cols = ["source_name", "scrape_run_id", "page_index", "status_code", "listing_cards", "thumbnail_cards", "layout"]
+    listing_cols = ["source_name", "scrape_run_id", "page_index", "status_code", "listing_cards", "thumbnail_cards", "layout", "parse_error"]
     listings = a_listings.select(*listing_cols).unionByName(b_listings.select(*listing_cols))
     n_cards = F.coalesce(
         F.when(F.col("layout") == LAYOUT_A, F.size("listing_cards")).otherwise(F.size("thumbnail_cards")), F.lit(0)
@@ -319,6 +322,7 @@ def check_page_structure(parsed: DataFrame, pagination: DataFrame, cards: DataFr
         "page_index",
         F.lit(-1).alias("card_index"),
         F.when(F.col("status_code") >= 400, F.concat(F.lit("http "), F.col("status_code").cast("string")))
+        .when(F.col("parse_error").isNotNull(), F.lit(UNREADABLE))
         .when((F.col("page_index") == 0) & (n_cards <= 0), F.lit("no product cards"))
         .alias("error"),
     )
@@ -345,6 +349,7 @@ def check_page_structure(parsed: DataFrame, pagination: DataFrame, cards: DataFr
             "card_index",
             F.when(F.col("detail_page_id").isNull(), F.lit("page not captured"))
             .when(F.col("detail_status") >= 400, F.concat(F.lit("http "), F.col("detail_status").cast("string")))
+            .when(F.col("detail_parse_error").isNotNull(), F.lit(UNREADABLE))
             .alias("error"),
         )
     )

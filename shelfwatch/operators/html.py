@@ -261,12 +261,16 @@ PARSED_FIELDS = [
     StructField("thumbnail_cards", ArrayType(THUMBNAIL_CARD)),
     StructField("detail", DETAIL),
     StructField("next_href", StringType()),
+    StructField("parse_error", StringType()),
 ]
 
 
 def _parse_one(content: str | None, page_type: str | None, layout: str | None) -> dict:
-    root = parse_html(content or "")
-    out: dict = {"listing_cards": None, "thumbnail_cards": None, "detail": None, "next_href": None}
+    out: dict = dict.fromkeys(field.name for field in PARSED_FIELDS)
+    try:
+        root = parse_html(content or "")
+    except Exception as error:  # the parser asserts what markup it expects; such a page must not stop the others
+        return out | {"parse_error": f"{type(error).__name__}: {error}"}
     if page_type == "listing":
         if layout == "site_a":
             out["listing_cards"] = listing_cards(root)
@@ -288,7 +292,7 @@ def parse_pages(pages: DataFrame, layout_col: str = "layout") -> DataFrame:
 
     ``pages`` needs content, page_type and ``layout_col`` (the shop's scraper id,
     which decides what to extract).  Filter pages before calling: the pass is
-    opaque to the optimizer.
+    opaque to the optimizer.  A page that the parser cannot read has only ``parse_error``.
     """
     from pyspark import cloudpickle
 

@@ -76,6 +76,18 @@ def previous_successful_run(ledger: DataFrame) -> DataFrame:
     )
 
 
+def runs_to_compare(ledger: DataFrame, changed: DataFrame) -> DataFrame:
+    """(scrape_run_id) of the ``changed`` runs (run_id) and of the next successful run of each one's shop.
+
+    These are the runs whose change events can differ after the changed runs have a new state.
+    """
+    later = Window.partitionBy("source_name").orderBy("run_id").rowsBetween(1, Window.unboundedFollowing)
+    next_success = F.min(F.when(F.col("status") == SUCCEEDED, F.col("run_id"))).over(later)
+    touched = ledger.select("run_id", next_success.alias("next_run_id")).join(changed, "run_id", "left_semi")
+    both = touched.select(F.explode(F.array_compact(F.array("run_id", "next_run_id"))).alias("scrape_run_id"))
+    return both.distinct()
+
+
 def recent_runs(ledger: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` newest runs of each shop, any status, newest first."""
     ranked = top_n(ledger, ["source_name"], [F.col("run_id").desc()], limit)

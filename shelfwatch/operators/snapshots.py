@@ -81,22 +81,24 @@ def run_snapshots(snapshots: DataFrame, run_id: int) -> DataFrame:
     )
 
 
-def select_sources(snapshots: DataFrame, shops: DataFrame, name: str | None = None) -> DataFrame:
-    """Restrict snapshots to enabled shops, or to one named shop that must exist and be enabled."""
+def select_shops(shops: DataFrame, name: str | None = None) -> DataFrame:
+    """(source_name) of the enabled shops, or of one named shop that must exist and be enabled."""
     enabled = shops.where(F.col("enabled"))
     if name is None:
         if enabled.limit(1).count() == 0:
             raise ValueError("no enabled shop is configured")
-        chosen = enabled
-    else:
-        match = shops.where(F.col("name") == F.lit(name)).select("enabled").collect()
-        if not match:
-            raise LookupError(f"unknown shop: {name}")
-        if not any(row.enabled for row in match):
-            raise ValueError(f"shop is disabled: {name}")
-        chosen = enabled.where(F.col("name") == F.lit(name))
-    names = chosen.select(F.col("name").alias("source_name"))
-    return snapshots.join(names, "source_name", "left_semi").select(*SNAPSHOT_COLUMNS)
+        return enabled.select(F.col("name").alias("source_name"))
+    match = shops.where(F.col("name") == F.lit(name)).select("enabled").collect()
+    if not match:
+        raise LookupError(f"unknown shop: {name}")
+    if not any(row.enabled for row in match):
+        raise ValueError(f"shop is disabled: {name}")
+    return enabled.where(F.col("name") == F.lit(name)).select(F.col("name").alias("source_name"))
+
+
+def select_sources(snapshots: DataFrame, shops: DataFrame, name: str | None = None) -> DataFrame:
+    """Restrict snapshots to enabled shops, or to one named shop that must exist and be enabled."""
+    return snapshots.join(select_shops(shops, name), "source_name", "left_semi").select(*SNAPSHOT_COLUMNS)
 
 
 def list_sources(shops: DataFrame) -> DataFrame:

@@ -62,13 +62,20 @@ def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_price_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill all change events and store them partitioned by shop and run.
 
-    Writing replaces exactly the (shop, run) partitions it produces, so a rerun of
-    a run replaces its events instead of duplicating them.  Returns the stored events.
+    Each backfill is a new version below ``out_dir`` that takes the place of the one before, also for
+    runs that no longer have events.  Returns the stored events.
     """
     out_dir = out_dir or fresh_dir(spark, "price_change_events")
-    events = price_change_events(spark, tables_dir)
-    files.write_partitioned_table(events, out_dir, ["source_name", "scrape_run_id"])
-    return files.read_partitioned_table(spark, out_dir, CHANGE_EVENTS).select(*changes.EVENT_COLUMNS)
+    files.write_version(price_change_events(spark, tables_dir), out_dir, ["source_name", "scrape_run_id"])
+    return stored_price_changes(spark, out_dir)
+
+
+def stored_price_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The change events of the latest complete backfill in ``out_dir``; an error if there is none."""
+    newest = files.newest_version(spark, out_dir)
+    if newest is None:
+        raise FileNotFoundError(f"no change events are stored in {out_dir}")
+    return files.read_partitioned_table(spark, newest, CHANGE_EVENTS).select(*changes.EVENT_COLUMNS)
 
 
 def currency_switches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.formats import utc_date
-from shelfwatch.functions.money import duration_seconds, effective_price
+from shelfwatch.functions.money import duration_seconds, effective_price, is_discounted
 from shelfwatch.functions.text import clean_text
-from shelfwatch.operators import ledger
+from shelfwatch.operators import ledger, quality
 from shelfwatch.operators.changes import run_pairs
 from shelfwatch.operators.snapshots import latest_row_per, successful_snapshots
-from shelfwatch.session import fresh_dir
+from shelfwatch.session import checkpoint_dir, fresh_dir
 from shelfwatch.sources import tables
 
 PRODUCT = ["source_name", "external_id"]
@@ -132,6 +132,76 @@ def cheapest_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A price index per shop over its successful runs, 100 at the first.
+
+    Each run moves it by the geometric mean of the price ratios of the products that this run and the one before both
+    have, in one currency and not for free.  New, vanished and free products never move it.
+    """
+    state = _state(spark, tables_dir)
+    keys = ["source_name", "scrape_run_id", "external_id"]
+    seen = successful_snapshots(tables.product_snapshots(spark, tables_dir), state).withColumn("price", effective_price("sale_price", "listed_price"))
+    observed = latest_row_per(seen, keys, [*keys, "currency", "price"]).where("price > 0")
+    before = observed.withColumnRenamed("scrape_run_id", "previous_run_id").withColumnRenamed("price", "previous_price")
+    both = observed.join(run_pairs(state), "scrape_run_id").join(before, ["source_name", "previous_run_id", "external_id", "currency"])
+    moved = both.groupBy("scrape_run_id").agg(
+        F.count("*").alias("matched_products"), F.avg(F.ln(F.col("price").cast("double") / F.col("previous_price").cast("double"))).alias("step")
+    )
+    runs = ledger.previous_successful_run(state).where(F.col("status") == ledger.SUCCEEDED).withColumnRenamed("run_id", "scrape_run_id")
+    indexed = runs.join(moved, "scrape_run_id", "left").fillna(0, ["matched_products", "step"])
+    so_far = Window.partitionBy("source_name").orderBy("scrape_run_id")
+    return indexed.select(
+        "source_name",
+        "scrape_run_id",
+        "previous_run_id",
+        "matched_products",
+        F.exp("step").alias("change_factor"),
+        (100 * F.exp(F.sum("step").over(so_far))).alias("price_index"),
+    )
+
+
+def discount_audit(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    """Every start of a discount with the lowest price asked for the product in the ``days`` before.
+
+    A discount is genuine if its sale price is below that; without such a price this is null.  A product's observations are one row
+    per successful run, so the windows over them are bounded by the runs of its shop.
+    """
+    state = _state(spark, tables_dir)
+    keys = [*PRODUCT, "scrape_run_id"]
+    seen = successful_snapshots(tables.product_snapshots(spark, tables_dir), state)
+    observed = latest_row_per(seen, keys, [*keys, "currency", "listed_price", "sale_price"])
+    timed = observed.join(state.select(F.col("run_id").alias("scrape_run_id"), F.unix_micros("started_at").alias("at")), "scrape_run_id")
+    reduced = timed.withColumn("reduced", is_discounted("sale_price", "listed_price"))
+    by_run = Window.partitionBy(*PRODUCT).orderBy("scrape_run_id")
+    shortly_before = Window.partitionBy(*PRODUCT, "currency").orderBy("at").rangeBetween(-days * 86_400_000_000, -1)
+    goes_on = F.lag("reduced").over(by_run) & (F.lag("currency").over(by_run) == F.col("currency"))
+    judged = reduced.withColumn("goes_on", F.coalesce(goes_on, F.lit(False))).withColumn(
+        "lowest_before", F.min(effective_price("sale_price", "listed_price")).over(shortly_before)
+    )
+    return judged.where("reduced AND NOT goes_on").select(
+        *keys, "currency", "listed_price", "sale_price", "lowest_before", (F.col("sale_price") < F.col("lowest_before")).alias("is_genuine")
+    )
+
+
+def suspect_prices(spark: SparkSession, tables_dir: str, factor: int = 10) -> DataFrame:
+    """Valid incoming cards whose listed price is at least ``factor`` times the stored one, or at most that part of it.
+
+    Such jumps mostly come from a misread price, such as '12,50' taken as 1250.  Currencies must be equal and both prices above 0.
+    """
+    checkpoint_dir(spark)
+    cards = quality.normalize_records(tables.scraped_cards(spark, tables_dir)).withColumn("valid", F.size(quality.validation_rules()) == 0)
+    cards = cards.select("card_id", *PRODUCT, "scrape_run_id", "currency", F.col("listed_price").alias("card_price"), "valid")
+    # The checkpoint keeps the long normalization expressions out of the filters below.
+    cards = cards.checkpoint(eager=True).where("valid")
+    seen = successful_snapshots(tables.product_snapshots(spark, tables_dir), _state(spark, tables_dir))
+    stored = latest_row_per(seen, PRODUCT, [*PRODUCT, "currency", "listed_price"])
+    stored = stored.select(*PRODUCT, F.col("currency").alias("stored_currency"), F.col("listed_price").alias("stored_price"))
+    card, before = F.col("card_price"), F.col("stored_price")
+    far = F.when(card < before, card * factor <= before).otherwise(card >= before * factor)
+    known = cards.join(stored, PRODUCT).where("currency = stored_currency AND card_price > 0 AND stored_price > 0")
+    return known.where(far).select("card_id", "source_name", "scrape_run_id", "external_id", "currency", "card_price", "stored_price")
+
+
 def reconcile_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the stored rows of every run with its ledger entry and copy unaccounted rows to a quarantine folder."""
     stored, state = tables.product_snapshots(spark, tables_dir), _state(spark, tables_dir)

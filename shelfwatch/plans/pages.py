@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import extract
+from shelfwatch.operators import extract, layout_rules
 from shelfwatch.session import checkpoint_dir, fresh_dir
 from shelfwatch.sources import tables
 
@@ -126,6 +126,16 @@ def extract_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return captured_pages(spark, tables_dir).raw_records
 
 
+def extract_by_rules(spark: SparkSession, tables_dir: str, layouts: dict[str, layout_rules.Layout] | None = None) -> DataFrame:
+    """Name, price and rating of every product card on the captured listings, or the fields that ``layouts`` name."""
+    return layout_rules.extract_by_rules(tables.page_captures(spark, tables_dir), tables.shops(spark, tables_dir), layouts)
+
+
+def shops_without_layout(spark: SparkSession, tables_dir: str, layouts: dict[str, layout_rules.Layout] | None = None) -> DataFrame:
+    """Shops that ``extract_by_rules`` skips because their scraper has no layout."""
+    return layout_rules.shops_without_layout(tables.shops(spark, tables_dir), layouts)
+
+
 def write_archive(pages: CapturedPages, manifest: DataFrame, out_dir: str) -> None:
     """Page content per shop and run (one row per archived file) and the manifest."""
     content = pages.pages.select("page_id", "content")

@@ -9,6 +9,8 @@ round trip returns the written values exactly.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -125,7 +127,7 @@ def write_json_dataset(
         _write_header_files(df.sparkSession, path, shops, "", ".json")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -155,7 +157,7 @@ def _write_header_files(spark: SparkSession, root: str, shops: list[str], text:
 
 def read_csv_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a dataset written by ``write_csv_dataset``; empty fields are null.  Missing is an error."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         raise FileNotFoundError(f"dataset not found: {path}")
     raw = spark.read.options(**CSV_READ_OPTIONS).schema(_text_schema(schema, all_text=True)).csv(path)
     return _cast_back(raw, schema)
@@ -163,7 +165,7 @@ def read_csv_dataset(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def read_json_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a dataset written by ``write_json_dataset``.  A missing dataset is an error."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         raise FileNotFoundError(f"dataset not found: {path}")
     raw = spark.read.option("mode", "FAILFAST").schema(_text_schema(schema, all_text=False)).json(path)
     return _cast_back(raw, schema)
@@ -188,3 +190,23 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str]) -
 
 def read_partitioned_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
+
+
+def write_version(df: DataFrame, root: str, partition_by: list[str]) -> str:
+    """Write a whole table as a new version below ``root`` and return its folder; earlier versions stay as they are."""
+    newest = newest_version(df.sparkSession, root)
+    number = int(newest.rpartition("/version=")[2].split("-")[0]) + 1 if newest else 1
+    path = f"{root}/version={number:010d}-{uuid.uuid4().hex}"
+    rows = df.hint("rebalance", *partition_by)
+    rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def newest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the latest complete version below ``root``, if there is one."""
+    if not exists(spark, root):
+        return None
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((status.getPath().getName() for status in fs.listStatus(hadoop_path)), reverse=True)
+    return next((f"{root}/{name}" for name in names if exists(spark, f"{root}/{name}/_SUCCESS")), None)

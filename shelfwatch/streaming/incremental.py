@@ -14,7 +14,7 @@ its own folder and the final table always equals a full backfill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -140,12 +140,7 @@ def incremental_ingest(
         )
         state = ledger.run_ledger(rows).checkpoint(eager=True)
         changed = batch.select("run_id").distinct()
-        later = Window.partitionBy("source_name").orderBy("run_id").rowsBetween(1, Window.unboundedFollowing)
-        next_success = F.min(F.when(F.col("status") == ledger.SUCCEEDED, F.col("run_id"))).over(later)
-        touched = state.select("run_id", next_success.alias("next_run_id")).join(changed, "run_id", "left_semi")
-        affected = touched.select("run_id").unionByName(
-            touched.where(F.col("next_run_id").isNotNull()).select(F.col("next_run_id").alias("run_id"))
-        ).distinct().withColumnRenamed("run_id", "scrape_run_id").checkpoint(eager=True)
+        affected = ledger.runs_to_compare(state, changed).checkpoint(eager=True)
         events = changes.detect_price_changes(snapshots, state, affected)
         events.write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")
         affected.write.mode("overwrite").parquet(f"{out_dir}/recomputed/batch_id={batch_id}")

@@ -10,6 +10,7 @@ from decimal import Decimal
 from builders import cards_df, one_shop, pages_df, run_log_df, shops_df, snapshots_df, write_tables
 from shelfwatch.operators import quality
 from shelfwatch.plans import ingest, pages
+from shelfwatch.sources.history_store import HistoryStore
 
 LONG_NAME = "Oak shelf " * 30
 
@@ -68,7 +69,7 @@ def test_ingest_raw_cards_closes_run_and_detects_change(spark, tables_dir, tmp_p
     assert (out.records_fetched, out.valid_count, out.invalid_count, out.records_inserted, out.changes_detected) == (4, 2, 2, 2, 1)
     # A retry of the same run into the same folder leaves one copy of its snapshots.
     ingest.ingest_raw_cards(spark, tables_dir, out_dir=str(tmp_path / "ingest")).collect()
-    stored = spark.read.parquet(str(tmp_path / "ingest" / "product_snapshots"))
+    stored = HistoryStore(spark, tables_dir, str(tmp_path / "ingest")).snapshots().where("scrape_run_id = 2")
     assert sorted(r.product_name.strip() for r in stored.collect()) == sorted(["Copper kettle", LONG_NAME.strip()])
 
 
