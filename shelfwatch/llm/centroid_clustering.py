@@ -35,7 +35,9 @@ def nearest(centroids: list[list[int]]) -> Column:
         distance = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
         return F.struct(distance.alias("distance"), number.alias("cluster"))
 
-    return F.array_min(F.transform(F.lit(centroids).cast("array<array<bigint>>"), candidate))
+    # Written as text, since building thousands of literals one by one takes the Spark driver seconds.
+    literal = F.expr(f"array({', '.join('array(' + ', '.join(map(str, centroid)) + ')' for centroid in centroids)})")
+    return F.array_min(F.transform(literal.cast("array<array<bigint>>"), candidate))
 
 
 def moved(vectors: DataFrame, centroids: list[list[int]]) -> list[list[int]]:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import connect
 from shelfwatch.llm.words import shingles
-from shelfwatch.llm.workspace import Workspace
+from shelfwatch.llm.workspace import Workspace, whole_row
 
 PERCENT = 75
 WORDS = 5
@@ -319,7 +319,7 @@ def keep_one(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> Dat
 
     Of rows with equal doc_id one stays.  Rows without a doc_id cannot be told apart, so all of them stay.
     """
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = docs.select("doc_id", whole_row(docs).alias("row"))
     first = link_documents(docs, percent, words).where("doc_id = component_id").select("doc_id").distinct()
     kept = rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.union(rows.where("doc_id IS NULL")).select("row.*")

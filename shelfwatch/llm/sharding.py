@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.workspace import whole_row
+
 TABLE_SIZE = 65_537
 SHARDS = tuple(f"shard-{n:03d}" for n in range(64))
 
@@ -45,5 +47,5 @@ def place(docs: DataFrame, shards: Sequence[str] = SHARDS, size: int = TABLE_SIZ
     table = docs.sparkSession.range(1).select(F.posexplode(owners).alias("_slot", "_owner"))
     table = table.select("_slot", names[F.col("_owner")].alias("shard"))
     slot = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text"), F.lit(""))), F.lit(size)).cast("int")
-    placed = docs.drop("shard").withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
-    return placed.hint("rebalance", "shard")
+    rows = docs.select(slot.alias("_slot"), whole_row(docs.drop("shard")).alias("row"))
+    return rows.join(F.broadcast(table), "_slot").select("row.*", "shard").hint("rebalance", "shard")

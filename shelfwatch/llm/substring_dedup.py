@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.words import character_offsets, hash_ranges, hash_runs, hash_words
-from shelfwatch.llm.workspace import Workspace
+from shelfwatch.llm.workspace import Workspace, whole_row
 
 RADIUS = 3
 MIN_WORDS = 25  # whole units inside a repeated passage of 50 words cover at least half of it
@@ -126,17 +126,21 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents without their repeated passages and with ``n_chars`` brought up to date; every row stays."""
-    spans = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_id"))
-    cuts = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    """The documents without their repeated passages and with ``n_chars`` brought up to date; every row and column stays."""
+    spans = repeated_passages(docs, min_words).groupBy("doc_id")
+    cuts = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_row(docs).alias("row")).join(cuts, "doc_id", "left")
+    original = F.col("row.text")
     pieces = F.transform(
-        F.sequence(F.lit(0), F.size("_cuts")),
+        F.sequence(F.lit(0), F.size("cuts")),
         lambda k: F.substring(
-            "text",
-            F.coalesce(F.get("_cuts", k - 1)["end"], F.lit(0)).cast("int") + 1,
-            (F.coalesce(F.get("_cuts", k)["start"], F.length("text")) - F.coalesce(F.get("_cuts", k - 1)["end"], F.lit(0))).cast("int"),
+            original,
+            F.coalesce(F.get("cuts", k - 1)["end"], F.lit(0)).cast("int") + 1,
+            (F.coalesce(F.get("cuts", k)["start"], F.length(original)) - F.coalesce(F.get("cuts", k - 1)["end"], F.lit(0))).cast("int"),
         ),
     )
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    cleaned = docs.join(cuts, F.col("doc_id") == F.col("_id"), "left").withColumn("text", text).select(docs.columns)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    text = F.when(F.col("cuts").isNull(), original).otherwise(F.array_join(pieces, ""))
+    cleaned = rows.select(F.col("row").withField("text", text).alias("row"))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.select(F.col("row").withField("n_chars", F.length("row.text").cast("long")).alias("row"))
+    return cleaned.select("row.*")

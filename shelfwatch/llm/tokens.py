@@ -18,7 +18,9 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_WORDS = 150_000
 
-_CHUNK = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# White space as the tokenizer counts it; \s would add the controls U+001C to U+001F.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _encoders: dict[str, TextEncoder] = {}
 
 

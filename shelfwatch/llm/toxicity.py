@@ -109,24 +109,26 @@ def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[tuple[i
 
     ``hits`` are the positions and weights of scoring words; each word between them costs
     ``cost``.  A new segment joins the nearest earlier one that starts from a lower running
-    total, if the running total has risen since that one's end.
+    total, if the running total has risen since that one's end.  Links to such segments keep the
+    search for them linear.
     """
-    segments: list[list] = []  # first, last, total before, total after
+    segments: list[list] = []  # first, last, total before, total after, nearest earlier segment with a lower total before
     total, last = 0.0, -1
     for place, weight in hits:
         total -= cost * (place - last - 1)
         current, last = [place, place, total, total + weight], place
         total += weight
+        back = len(segments) - 1
         while True:
-            back = len(segments) - 1
             while back >= 0 and segments[back][2] >= current[2]:
-                back -= 1
+                back = segments[back][4]
             if back < 0 or segments[back][3] >= current[3]:
                 break
-            current[0], current[2] = segments[back][0], segments[back][2]
+            current[0], current[2], lower = segments[back][0], segments[back][2], segments[back][4]
             del segments[back:]
-        segments.append(current)
-    return [(first, end, after - before) for first, end, before, after in segments]
+            back = lower
+        segments.append([*current, back])
+    return [(first, end, after - before) for first, end, before, after, _ in segments]
 
 
 def find_passages(text: str, weights: _Weights) -> tuple[int, float, list[tuple[int, int, float]]]:
@@ -228,8 +230,10 @@ def keep_clean(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _Weights(model)
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text"))
+            texts = batch.column(place)
             scores = [model.probability(find_passages(text.as_py() or "", weights)[1]) for text in texts]
-            yield batch.filter(pa.array([score < 0.5 for score in scores], pa.bool_()))
+            yield batch.filter(pa.array([score < 0.5 for score in scores], pa.bool_())).rename_columns(names)
 
-    return docs.mapInArrow(run, docs.schema)
+    names, place = docs.columns, docs.columns.index("text")
+    numbered = docs.toDF(*(f"c{k}" for k in range(len(names))))  # names with a dot cannot enter a Python step
+    return numbered.mapInArrow(run, docs.schema)

@@ -8,11 +8,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.session import checkpoint_dir
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one struct, so that none can clash with a column that an operator adds."""
+    return F.struct(*[F.col(f"`{name}`") for name in df.columns])
+
+
 class Workspace:
     """A new folder under the checkpoint folder for the tables of one run."""
 
