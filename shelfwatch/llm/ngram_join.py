@@ -21,7 +21,6 @@ work on thousands of near copies in proportion to their number.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +37,6 @@ WORDS = 5
 TYPICAL = 16
 COUNTERS = 1 << 18
 CHUNK = 1 << 12
-BAND = 1.1
 
 _SETS = "doc_id bigint, n_shingles bigint, set bigint, check bigint"
 
@@ -176,53 +174,37 @@ def _stars(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     return sized.where(_sizes_fit(percent) & enough).select("a", "b")
 
 
-def _band(size: Column) -> Column:
-    """A number for sizes that differ by about a tenth at most."""
-    return F.floor(F.log(size) / math.log(BAND)).cast("int")
-
-
-def _lookups(placed: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
-    """Rows (token, band, set, size, own): what to look up for each set among groups with members of each fitting size band.
-
-    Of the m shingles that a set has in common with any other group, it shares at least c with a member
-    that it links to.  One of any m - c + 1 of them is therefore enough, and those in the
-    fewest groups are taken.
-    """
-    order = Window.partitionBy("set").orderBy("groups", "token")
-    ranked = placed.join(spread, "token").withColumn("place", F.row_number().over(order))
-    ranked = ranked.withColumn("several", F.count("*").over(Window.partitionBy("set")))
-    smallest, largest = F.ceil(percent * F.col("size") / 100), F.floor(100 * F.col("size") / percent)
-    bands = ranked.withColumn("band", F.explode(F.sequence(_band(smallest), _band(largest))))
-    low = F.greatest(smallest, F.floor(F.pow(F.lit(BAND), F.col("band"))))
-    high = F.least(largest, F.ceil(F.pow(F.lit(BAND), F.col("band") + 1)))
-    needed = F.least(_least_shared(percent, F.col("size"), low), _least_shared(percent, F.col("size"), high))
-    return bands.where(F.col("place") <= F.col("several") - F.ceil(needed) + 1).select("token", "band", "set", "size", F.col("group").alias("own"))
-
-
 def _open_groups(shared: DataFrame, groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Rows (a, size_a, own, group): sets, their own group and another one whose union of rare shingles overlaps enough.
 
     ``groups`` has set, group and size.  Of two groups, the smaller one's sets are compared
-    with the larger one's union, if any member can have a fitting size.
+    with the larger one's union, if any member can have a fitting size.  Of the m shingles that a set has in common
+    with other groups, it shares at least some number c with a group that is open to it.  One of any m - c + 1 of them
+    is therefore enough to find the group, and those in the fewest groups are taken; the full
+    overlap is counted only for the pairs found.
     """
     extent = groups.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
     placed = work.save(shared.join(groups, "set"))
-    matrix = placed.select("token", "group").distinct()
-    spread = work.save(matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1"))
-    banded = placed.join(spread, "token", "left_semi").select("token", _band(F.col("size")).alias("band"), "group").distinct()
-    found = _lookups(placed, spread, percent).join(banded, ["token", "band"]).where(F.col("own") != F.col("group"))
-    pairs = found.select("set", "size", "own", "group").distinct()
-    sizes = extent.select(F.col("group").alias("own"), F.col("members").alias("own_members"))
-    pairs = pairs.join(extent, "group").join(sizes, "own").where("struct(own_members, own) < struct(members, `group`)")
+    unions = placed.select("token", "group").distinct()
+    spread = unions.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
+    common = work.save(placed.join(spread, "token"))
+    matrix = common.select("token", "group").distinct().join(extent, "group")
+    by_spread, sizes = Window.partitionBy("set").orderBy("groups", "token"), extent.select(F.col("group").alias("own"), F.col("members").alias("own_members"))
+    ranked = common.withColumn("place", F.row_number().over(by_spread)).withColumn("several", F.count("*").over(Window.partitionBy("set")))
+    queries = ranked.withColumnRenamed("group", "own").join(sizes, "own").drop("groups")
 
     # The least number needed is smallest at one end of the sizes that a linked member can have.
     low = F.greatest(F.col("low"), F.ceil(percent * F.col("size") / 100))
     high = F.least(F.col("high"), F.floor(100 * F.col("size") / percent))
     needed = F.least(_least_shared(percent, F.col("size"), low), _least_shared(percent, F.col("size"), high))
-    asked = pairs.join(placed.select("token", "set"), "set").join(matrix, ["token", "group"], "left_semi")
-    overlap = asked.groupBy("set", "size", "own", "group", "low", "high").count()
-    near = work.save(overlap.where(F.col("count") >= needed).select(F.col("set").alias("a"), F.col("size").alias("size_a"), "own", "group"))
-    work.drop(placed, spread)
+    smaller = F.struct("own_members", "own") < F.struct(F.col("members").alias("own_members"), F.col("group").alias("own"))
+    looked_up = F.col("place") <= F.col("several") - F.ceil(needed) + 1
+    found = queries.join(matrix, (queries["token"] == matrix["token"]) & smaller & (low <= high) & looked_up)
+    pairs = found.select("set", "size", "own", "group", needed.alias("needed")).distinct()
+    asked = pairs.join(common.select("token", "set"), "set").join(common.select("token", "group").distinct(), ["token", "group"], "left_semi")
+    overlap = asked.groupBy("set", "size", "own", "group", "needed").count().where("count >= needed")
+    near = work.save(overlap.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "own", "group"))
+    work.drop(placed, common)
     return near
 
 
@@ -293,9 +275,10 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     firsts = sets.where("n_shingles > 0").groupBy("set", "check").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     firsts = work.save(firsts)
 
-    rare = rare_shingles(docs, counts, percent, words)
+    rare = work.save(rare_shingles(docs, counts, percent, words))
     leaders = rare.groupBy("token").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
     shared = work.save(rare.join(leaders.select("token", "leader"), "token").distinct())
+    work.drop(rare)
 
     sizes = firsts.select("set", "size")
     links = _similar(_stars(shared, sizes, percent), docs, firsts, percent, words, work)
