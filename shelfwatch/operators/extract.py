@@ -406,7 +406,7 @@ def archive_manifest(parsed: DataFrame, pagination: DataFrame, cards: DataFrame,
     )
     order = Window.partitionBy("scrape_run_id").orderBy(F.col("_at.page_index"), F.col("_at.card_index"))
     numbered = first_visit.withColumn("index", F.row_number().over(order))
-    pages = parsed.select("page_id", "page_type", "page_url")
+    pages = parsed.select("page_id", "page_type", "page_url", "requested_url", "status_code", "captured_at")
     return numbered.join(pages, "page_id").select(
         "source_name",
         "scrape_run_id",
@@ -415,4 +415,7 @@ def archive_manifest(parsed: DataFrame, pagination: DataFrame, cards: DataFrame,
         "page_url",
         archive_file_name("index", "page_type", "page_url").alias("file_name"),
         "page_id",
+        "requested_url",
+        "status_code",
+        "captured_at",
     )

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract, layout_rules
+from shelfwatch.operators.quality import normalize_records
 from shelfwatch.session import checkpoint_dir, fresh_dir
 from shelfwatch.sources import tables
+from shelfwatch.sources.page_archive import read_archive, write_archive
 
 
 @dataclass
@@ -136,33 +138,26 @@ def shops_without_layout(spark: SparkSession, tables_dir: str, layouts: dict[str
     return layout_rules.shops_without_layout(tables.shops(spark, tables_dir), layouts)
 
 
-def write_archive(pages: CapturedPages, manifest: DataFrame, out_dir: str) -> None:
-    """Page content per shop and run (one row per archived file) and the manifest."""
-    content = pages.pages.select("page_id", "content")
-    (
-        manifest.join(content, "page_id")
-        .select("source_name", "scrape_run_id", "index", "file_name", "content")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_name", "scrape_run_id")
-        .parquet(f"{out_dir}/pages")
-    )
-    (
-        manifest.drop("page_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_name", "scrape_run_id")
-        .json(f"{out_dir}/manifest")
-    )
-
-
 def archive_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the raw HTML of every run that extracted cleanly, with a manifest in visit order."""
     out_dir = out_dir or fresh_dir(spark, "page_archive")
     pages = captured_pages(spark, tables_dir)
     manifest = extract.archive_manifest(pages.parsed, pages.pagination, pages.listing_cards, pages.run_errors)
     manifest = manifest.checkpoint(eager=True)
-    write_archive(pages, manifest, out_dir)
+    write_archive(pages.pages, manifest, out_dir)
     return manifest.select("source_name", "scrape_run_id", "index", "page_type", "page_url", "file_name").where(
         F.col("index").isNotNull()
     )
+
+
+def replay_archive(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Product records of past runs, extracted and normalized anew from their archived HTML files.
+
+    Without ``archive_dir`` the captured pages are archived first.  Layouts and base URLs come from
+    the stored shops.  Runs that lack files give no rows; ``page_archive.missing_files`` lists them.
+    """
+    if archive_dir is None:
+        archive_dir = fresh_dir(spark, "page_archive")
+        archive_pages(spark, tables_dir, archive_dir)
+    archived = CapturedPages(spark, read_archive(spark, archive_dir), tables.shops(spark, tables_dir))
+    return normalize_records(archived.visited_records, keep=extract.CARD_KEYS)
