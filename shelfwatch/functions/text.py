@@ -44,7 +44,7 @@ def clean_text(c: Column | str) -> Column:
 def parse_price(c: Column | str, scale: int = 6) -> Column:
     """First signed decimal number of the cleaned text after deleting commas; locale is ignored.
 
-    '12,50' is 1250, '1.299,99' is 1.29999, '.99' is 99, '-£5' is -5 and 'free' is null.
+    '12,50' is 1250, '1.299,99' is 1.29999, '.99' is 99, '£-5' is -5, '-£5' is 5 and 'free' is null.
     """
     compact = F.replace(clean_text(c), F.lit(","), F.lit(""))
     number = F.regexp_extract(compact, _NUMBER, 0)

@@ -56,11 +56,6 @@ def run_ledger(run_log: DataFrame) -> DataFrame:
     )
 
 
-def successful_run_ids(ledger: DataFrame) -> DataFrame:
-    """(run_id, source_name) of every run whose current status is succeeded."""
-    return ledger.where(F.col("status") == SUCCEEDED).select("run_id", "source_name")
-
-
 def previous_successful_run(ledger: DataFrame) -> DataFrame:
     """For every run, the greatest smaller run id of the same shop whose status is succeeded.
 
