@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from shelfwatch.operators import changes, ledger
 from shelfwatch.schemas import CHANGE_EVENTS, RUN_LOG
 from shelfwatch.session import checkpoint_dir, fresh_dir
-from shelfwatch.sources import tables
+from shelfwatch.sources import files, tables
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -37,10 +37,14 @@ def _ledger_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _ledger_source(tables_dir: str, source: str | None) -> tuple[str, str | None]:
-    """The folder ledger rows arrive in; by default the tables folder, filtered to the run log file."""
-    if source is not None:
-        return source, None
+def _ledger_source(spark: SparkSession, tables_dir: str, source: str | None) -> tuple[str, str | None]:
+    """The folder ledger rows arrive in; by default that of the stored run log.
+
+    A run log of one file is not a folder, so the tables folder is read, filtered to that file.
+    """
+    run_log = tables.table_path(tables_dir, "run_log")
+    if source is not None or files.is_folder(spark, run_log):
+        return source or run_log, None
     return tables_dir.rstrip("/"), "run_log.parquet"
 
 
@@ -85,7 +89,7 @@ def stream_run_ledger(
     """
     checkpoint_dir(spark)
     out_dir = out_dir or fresh_dir(spark, "stream_run_ledger")
-    folder, name_filter = _ledger_source(tables_dir, source)
+    folder, name_filter = _ledger_source(spark, tables_dir, source)
     partials = _run_state_partials(_ledger_stream(spark, folder, files_per_batch, name_filter))
 
     def publish(updates: DataFrame, batch_id: int) -> None:
@@ -127,7 +131,7 @@ def incremental_ingest(
     """
     checkpoint_dir(spark)
     out_dir = out_dir or fresh_dir(spark, "incremental_ingest")
-    folder, name_filter = _ledger_source(tables_dir, source)
+    folder, name_filter = _ledger_source(spark, tables_dir, source)
     snapshots = tables.product_snapshots(spark, tables_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -107,3 +107,11 @@ def test_stream_run_ledger_equals_batch_fold(spark, tables_dir, tmp_path):
     state = incremental.stream_run_ledger(spark, tables_dir, out_dir=out, source=arrivals)
     expected = ledger.run_ledger(log).select(*ledger.RUN_STATE_COLUMNS)
     assert _rows(state.select(*ledger.RUN_STATE_COLUMNS)) == _rows(expected)
+
+
+def test_a_stored_run_log_of_several_files_is_read_as_a_stream(spark, tables_dir):
+    log = run_log_df(spark, RUNS)
+    write_tables(spark, tables_dir, product_snapshots=snapshots_df(spark, SNAPSHOTS), run_log=log.repartition(3))
+    state = incremental.stream_run_ledger(spark, tables_dir).select(*ledger.RUN_STATE_COLUMNS)
+    assert _rows(state) == _rows(ledger.run_ledger(log).select(*ledger.RUN_STATE_COLUMNS))
+    assert {r.current_snapshot_id for r in incremental.incremental_ingest(spark, tables_dir).collect()} == {3, 4, 6, 7}
