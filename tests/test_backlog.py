@@ -75,6 +75,21 @@ def test_waiting_runs_are_compared_with_what_the_runs_before_them_left(spark, mi
     assert (store.events().count(), store.snapshots().count()) == (4, 7)
 
 
+def test_snapshot_ids_follow_the_stored_ones_whatever_the_run_ids(spark, tables_dir, tmp_path):
+    far, out = 10**15, str(tmp_path / "store")
+    runs = [(far + i, "mill", status, f"2026-05-0{i}T06:00:00", 1, 1) for i, status in [(1, "succeeded"), (2, None), (3, None)]]
+    stored = [(7, far + 1, "mill", "RYE", "2.00", None, "USD", "2026-05-01T06:01:00")]
+    cards = [card(far + 3, "RYE", "4"), card(far + 2, "RYE", "3"), card(far + 2, "OAT", "1")]
+    shops = [("mill", True, "https://mill.test/", "site_a", "http")]
+    folder = write_tables(
+        spark, tables_dir, shops=shops_df(spark, shops), run_log=run_log_df(spark, runs), product_snapshots=snapshots_df(spark, stored), scraped_cards=cards_df(spark, cards)
+    )
+    assert ingest.catch_up_ingest(spark, folder, out).count() == 2
+    by_id = HistoryStore(spark, folder, out).snapshots().orderBy("id").collect()
+    assert [(r.scrape_run_id - far, r.external_id) for r in by_id] == [(1, "RYE"), (2, "RYE"), (2, "OAT"), (3, "RYE")]
+    assert len({r.id for r in by_id}) == 4
+
+
 def test_one_shop_must_be_known_and_enabled(spark, mill):
     with pytest.raises(LookupError):
         ingest.catch_up_ingest(spark, mill, shop="nowhere")
