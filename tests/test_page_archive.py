@@ -88,3 +88,9 @@ def test_replay_gives_the_records_of_the_archived_files(spark, shop_pages, tmp_p
 def test_nothing_captured_gives_an_empty_replay(spark, tables_dir):
     write_tables(spark, tables_dir, shops=shops_df(spark, [("tea", True, TEA, "site_a", "http")]), page_captures=pages_df(spark, []))
     assert pages.replay_archive(spark, tables_dir).count() == 0
+
+
+def test_failed_runs_are_found_once_and_not_in_every_plan_that_leaves_them_out(spark, shop_pages):
+    errors = pages.captured_pages(spark, shop_pages).run_errors
+    assert "Join" not in errors._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in errors.collect()] == [("tea", 2, "page not captured")]
