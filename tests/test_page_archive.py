@@ -5,12 +5,14 @@ The shops and pages below are made up for these tests.
 
 from __future__ import annotations
 
+import gc
 import shutil
 from decimal import Decimal
 
 import pytest
 
 from builders import pages_df, shops_df, write_tables
+from shelfwatch.operators import html
 from shelfwatch.plans import pages
 from shelfwatch.sources.page_archive import missing_files, read_archive
 
@@ -94,3 +96,13 @@ def test_failed_runs_are_found_once_and_not_in_every_plan_that_leaves_them_out(s
     errors = pages.captured_pages(spark, shop_pages).run_errors
     assert "Join" not in errors._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in errors.collect()] == [("tea", 2, "page not captured")]
+
+
+def test_a_parsed_page_leaves_no_tree_behind():
+    gc.collect()
+    gc.disable()
+    try:
+        assert html._parse_one(listing("p/green", "p/black"), "listing", "site_a")["listing_cards"][1]["href"] == "p/black"
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
