@@ -203,3 +203,18 @@ def test_currency_switch_is_listed_not_an_event(spark):
         Decimal("12.00"),
     )
     assert changes.detect_price_changes(snaps, runs).count() == 0
+
+
+def _three_runs_of_tea(spark):
+    """Made-up snapshots of one product in three runs, and of another in the first run only."""
+    day = "2026-03-21T10:00:00"
+    tea = [(i, 10 + i, "shop_a", "TEA-3", f"{i}.00", None, "USD", day) for i in (1, 2, 3)]
+    return snapshots_df(spark, [*tea, (4, 11, "shop_a", "CUP-8", "3.10", None, "USD", day)])
+
+
+def test_snapshots_that_a_newer_one_replaces_are_dropped_before_whole_rows_are_sorted(spark, monkeypatch):
+    stored = _three_runs_of_tea(spark)
+    for ids_to_broadcast in (10, 1):
+        monkeypatch.setattr(snapshots, "IDS_TO_BROADCAST", ids_to_broadcast)
+        kept = snapshots._with_newest_ids(stored, ["source_name", "external_id"])
+        assert sorted(r.id for r in kept.collect()) == [3, 4]
