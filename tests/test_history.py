@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -218,3 +219,10 @@ def test_snapshots_that_a_newer_one_replaces_are_dropped_before_whole_rows_are_s
         monkeypatch.setattr(snapshots, "IDS_TO_BROADCAST", ids_to_broadcast)
         kept = snapshots._with_newest_ids(stored, ["source_name", "external_id"])
         assert sorted(r.id for r in kept.collect()) == [3, 4]
+
+
+def test_dedupe_sorts_whole_rows_once(spark):
+    deduped = snapshots.dedupe_run_snapshots(_three_runs_of_tea(spark))
+    plan = deduped._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert deduped.count() == 4
