@@ -14,6 +14,7 @@ import pytest
 from builders import pages_df, shops_df, write_tables
 from shelfwatch.operators import html
 from shelfwatch.plans import pages
+from shelfwatch.sources import page_archive
 from shelfwatch.sources.page_archive import missing_files, read_archive
 
 TEA, LAMPS = "https://tea.test/", "https://lamps.test/light/desk"
@@ -87,6 +88,14 @@ def test_replay_gives_the_records_of_the_archived_files(spark, shop_pages, tmp_p
     assert prices(pages.replay_archive(spark, shop_pages, partial)) == [lamp]
 
 
+def test_files_are_written_by_as_many_tasks_as_the_number_of_pages_asks_for(spark, shop_pages, tmp_path, monkeypatch):
+    monkeypatch.setattr(page_archive, "PAGES_PER_TASK", 1)
+    pages.archive_pages(spark, shop_pages, str(tmp_path))
+    written = [path.name for path in (tmp_path / "pages").rglob("part-*")]
+    assert len(written) == 5
+    assert len({name.split("-")[1] for name in written}) == 2  # one task for each of the two runs
+
+
 def test_nothing_captured_gives_an_empty_replay(spark, tables_dir):
     write_tables(spark, tables_dir, shops=shops_df(spark, [("tea", True, TEA, "site_a", "http")]), page_captures=pages_df(spark, []))
     assert pages.replay_archive(spark, tables_dir).count() == 0
