@@ -13,6 +13,7 @@ from shelfwatch.plans import ingest, pages
 from shelfwatch.sources.history_store import HistoryStore
 
 LONG_NAME = "Oak shelf " * 30
+LARGE_RUN_ID = 1 << 40
 
 RAW_CARDS = [
     {"external_id": "RUG-9", "product_name": "Wool rug", "product_url": "https://home.test/rugs/9", "listed_price": "-84.10"},
@@ -49,16 +50,16 @@ def test_limit_keeps_first_cards_in_page_order(spark):
     assert sorted(r.card_id for r in kept) == [1, 3, 4]  # both cards of page 0, then the first of page 1
 
 
-def _open_run_tables(spark, tables_dir):
-    runs = [(1, "shop_a", "succeeded", "2026-05-02T06:00:00", 1, 1), (2, "shop_a", None, "2026-05-02T18:00:00", 0, 0)]
-    stored = [(7, 1, "shop_a", "KT-88", "2300.00", None, "GBP", "2026-05-02T06:01:00")]
+def _open_run_tables(spark, tables_dir, first_run=1):
+    runs = [(first_run, "shop_a", "succeeded", "2026-05-02T06:00:00", 1, 1), (first_run + 1, "shop_a", None, "2026-05-02T18:00:00", 0, 0)]
+    stored = [(7, first_run, "shop_a", "KT-88", "2300.00", None, "GBP", "2026-05-02T06:01:00")]
     write_tables(
         spark,
         tables_dir,
         shops=one_shop(spark),
         run_log=run_log_df(spark, runs),
         product_snapshots=snapshots_df(spark, stored),
-        scraped_cards=cards_df(spark, [dict(c, scrape_run_id=2) for c in RAW_CARDS]),
+        scraped_cards=cards_df(spark, [dict(c, scrape_run_id=first_run + 1) for c in RAW_CARDS]),
     )
 
 
@@ -73,6 +74,12 @@ def test_ingest_raw_cards_closes_run_and_detects_change(spark, tables_dir, tmp_p
     assert sorted(r.product_name.strip() for r in stored.collect()) == sorted(["Copper kettle", LONG_NAME.strip()])
 
 
+def test_ingest_raw_cards_of_runs_with_large_ids(spark, tables_dir):
+    _open_run_tables(spark, tables_dir, LARGE_RUN_ID)
+    (out,) = ingest.ingest_raw_cards(spark, tables_dir).collect()
+    assert (out.scrape_run_id, out.records_inserted, out.changes_detected) == (LARGE_RUN_ID + 1, 2, 1)
+
+
 def test_ingest_skips_shops_that_are_not_asked_for(spark, tables_dir, tmp_path):
     _open_run_tables(spark, tables_dir)
     others = spark.createDataFrame([("shop_b",)], "source_name string")
@@ -113,7 +120,7 @@ def _thumbnails():
     return f"<html><body>{cards}</body></html>"
 
 
-def _page_tables(spark, tables_dir):
+def _page_tables(spark, tables_dir, before=0):
     base_a, base_b = "https://garden.test/", "https://lamps.test/lighting/desk-lamps?sort=price"
     shops = shops_df(spark, [("garden", True, base_a, "site_a", "http"), ("lamps", True, base_b, "site_b", "browser")])
     listing = _listing(
@@ -132,7 +139,8 @@ def _page_tables(spark, tables_dir):
         (4, "garden", 10, "detail", "https://garden.test/pots/unnamed_8/index.html", "https://garden.test/pots/unnamed_8/index.html", 200, _detail(" ", "-6.75", "PL-7732", "Out of stock")),
         (5, "lamps", 20, "listing", base_b, base_b, 200, _thumbnails()),
     ]
-    runs = [(10, "garden", None, "2026-05-02T10:00:00", 0, 0), (20, "lamps", None, "2026-05-02T10:00:00", 0, 0)]
+    rows = [(page, shop, before + run, *rest) for page, shop, run, *rest in rows]
+    runs = [(before + 10, "garden", None, "2026-05-02T10:00:00", 0, 0), (before + 20, "lamps", None, "2026-05-02T10:00:00", 0, 0)]
     return write_tables(
         spark,
         tables_dir,
@@ -140,6 +148,7 @@ def _page_tables(spark, tables_dir):
         run_log=run_log_df(spark, runs),
         page_captures=pages_df(spark, rows),
         product_snapshots=snapshots_df(spark, []),
+        scraped_cards=cards_df(spark, []),
     )
 
 
