@@ -172,3 +172,9 @@ def test_ingest_captured_pages(spark, tables_dir, tmp_path):
     assert (garden.records_fetched, garden.valid_count, garden.invalid_count, garden.records_inserted) == (2, 1, 1, 1)
     assert garden.pages_archived == 4
     assert (lamps.records_fetched, lamps.valid_count, lamps.records_inserted, lamps.pages_archived) == (2, 2, 2, 1)
+
+
+def test_ingest_captured_pages_of_runs_with_large_ids(spark, tables_dir):
+    _page_tables(spark, tables_dir, LARGE_RUN_ID)
+    out = ingest.ingest_captured_pages(spark, tables_dir).collect()
+    assert sorted((r.scrape_run_id - LARGE_RUN_ID, r.records_inserted) for r in out) == [(10, 1), (20, 2)]
