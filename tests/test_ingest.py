@@ -178,3 +178,9 @@ def test_ingest_captured_pages_of_runs_with_large_ids(spark, tables_dir):
     _page_tables(spark, tables_dir, LARGE_RUN_ID)
     out = ingest.ingest_captured_pages(spark, tables_dir).collect()
     assert sorted((r.scrape_run_id - LARGE_RUN_ID, r.records_inserted) for r in out) == [(10, 1), (20, 2)]
+
+
+def test_ingest_stats_of_runs_with_large_ids(spark, tables_dir):
+    _page_tables(spark, tables_dir, LARGE_RUN_ID)
+    out = ingest.ingest_stats(spark, tables_dir).collect()
+    assert sorted((r.scrape_run_id - LARGE_RUN_ID, r.status, r.pages_archived) for r in out) == [(10, "succeeded", 4), (20, "succeeded", 1)]
