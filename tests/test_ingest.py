@@ -184,3 +184,9 @@ def test_ingest_stats_of_runs_with_large_ids(spark, tables_dir):
     _page_tables(spark, tables_dir, LARGE_RUN_ID)
     out = ingest.ingest_stats(spark, tables_dir).collect()
     assert sorted((r.scrape_run_id - LARGE_RUN_ID, r.status, r.pages_archived) for r in out) == [(10, "succeeded", 4), (20, "succeeded", 1)]
+
+
+def test_run_all_sources_with_large_run_ids(spark, tables_dir):
+    _page_tables(spark, tables_dir, LARGE_RUN_ID)
+    out = ingest.run_all_sources(spark, tables_dir).collect()
+    assert sorted((r.source_name, r.records_inserted, r.latest_products_processed) for r in out) == [("garden", 1, 1), ("lamps", 2, 2)]
