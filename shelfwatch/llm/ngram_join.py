@@ -35,44 +35,49 @@ from shelfwatch.llm.workspace import Workspace, whole_row
 PERCENT = 75
 WORDS = 5
 TYPICAL = 16
-COUNTERS = 1 << 18
-CHUNK = 1 << 12
+COUNTERS = 1 << 22
+CHUNK = 1 << 16
+FREQUENT = 128
 
 _SETS = "doc_id bigint, n_shingles bigint, set bigint, check bigint"
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Counts as one byte each on a logarithmic scale, on which clearly more than the average is ``FREQUENT``."""
+    return np.minimum(255, FREQUENT * np.log1p(counts) / np.log1p(2 * counts.mean() + 4)).astype(np.uint8)
+
+
 def shingle_counts(docs: DataFrame, words: int = WORDS) -> np.ndarray:
-    """How many shingles fall into each of ``COUNTERS`` buckets over all documents, whatever their number.
+    """How frequent the shingles in each of ``COUNTERS`` buckets are over all documents, as levels of one byte.
 
-    Every task counts into a table of this size and sends its non-zero chunks, which are
-    added up per chunk.
+    Every task counts into a table of this size and sends its non-zero chunks, with counts up to 255, which are
+    added up per chunk.  With few buckets, a passage that some dozens of documents share would drown among the
+    unique shingles of a large table, and all these documents would be compared with each other.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, dtype=np.int64)
+        counts = np.zeros(COUNTERS, dtype=np.int32)
         for batch in batches:
             for text in batch.column(0):
                 buckets = shingles(text.as_py(), words) & np.uint64(COUNTERS - 1)
-                if buckets.size * 8 > COUNTERS:
-                    counts += np.bincount(buckets.view(np.int64), minlength=COUNTERS)
-                else:
-                    np.add.at(counts, buckets.view(np.int64), 1)
-        used = [k for k in range(COUNTERS // CHUNK) if counts[k * CHUNK : (k + 1) * CHUNK].any()]
-        tables = [counts[k * CHUNK : (k + 1) * CHUNK].tobytes() for k in used]
+                np.add.at(counts, buckets.view(np.int64), np.int32(1))
+        chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, CHUNK)
+        used = np.flatnonzero(chunks.any(axis=1))
+        tables = [chunks[k].tobytes() for k in used]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(tables, pa.binary())], ["chunk", "counts"])
 
     def add(key: tuple, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CHUNK, dtype=np.int64)
+        total = np.zeros(CHUNK, dtype=np.int32)
         for batch in tables:
             for table in batch.column(1):
-                total += np.frombuffer(table.as_py(), dtype=np.int64)
+                total += np.frombuffer(table.as_py(), dtype=np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["chunk", "counts"])
 
     schema = "chunk int, counts binary"
-    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts = np.zeros(COUNTERS, dtype=np.int32)
     for row in docs.select("text").mapInArrow(run, schema).groupBy("chunk").applyInArrow(add, schema).collect():
-        counts[row["chunk"] * CHUNK : (row["chunk"] + 1) * CHUNK] = np.frombuffer(row["counts"], dtype=np.int64)
-    return counts
+        counts[row["chunk"] * CHUNK : (row["chunk"] + 1) * CHUNK] = np.frombuffer(row["counts"], dtype=np.int32)
+    return _levels(counts)
 
 
 def _set_keys(tokens: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
@@ -81,7 +86,7 @@ def _set_keys(tokens: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
     Among many near copies the original has no shingles of its own, so it gets the smallest
     key.  It is then the leader, which all copies resemble more than they do each other.
     """
-    frequent = counts[(tokens & np.uint64(COUNTERS - 1)).view(np.int64)] > 2 * counts.mean() + 4
+    frequent = counts[(tokens & np.uint64(COUNTERS - 1)).view(np.int64)] >= FREQUENT
     own = int(127 * (1 - frequent.mean())) if tokens.size else 127
     return own << 56 | int(tokens.sum()) >> 8, int((tokens * tokens).sum().view(np.int64))
 

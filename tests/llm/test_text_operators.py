@@ -98,6 +98,16 @@ def test_links_equal_brute_force(spark, texts):
     assert ngram_join.keep_one(documents(spark, texts)).count() == len(set(component))
 
 
+def test_documents_that_share_a_passage_share_no_rare_shingle(spark):
+    rng = random.Random(5)
+    passages = [" ".join(str(rng.getrandbits(40)) for _ in range(180)) for _ in range(150)]
+    texts = [" ".join(str(rng.getrandbits(40)) for _ in range(220)) + " " + passages[k % 150] for k in range(300)]
+    others = [" ".join(str(rng.getrandbits(40)) for _ in range(400)) for _ in range(2500)]
+    docs = documents(spark, texts + others)
+    rare = ngram_join.rare_shingles(docs, ngram_join.shingle_counts(docs))
+    assert rare.groupBy("token").count().where("count > 1").count() == 0
+
+
 def test_repeated_passage_stays_in_its_first_document_only(spark, texts):
     docs = documents(spark, texts)
     passages = substring_dedup.repeated_passages(docs).collect()
